@@ -102,10 +102,13 @@ def multiset_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """
     cols = old.columns
     m = old.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+    m = m.select(*[F.col(c).alias(f"_o_{c}") for c in cols], "_m")
     n = new.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    cond = [m[c].eqNullSafe(n[c]) for c in cols]
+    n = n.select(*[F.col(c).alias(f"_n_{c}") for c in cols], "_n")
+    cond = [F.col(f"_o_{c}").eqNullSafe(F.col(f"_n_{c}")) for c in cols]
     j = m.join(n, cond, "full_outer")
-    picked = [F.coalesce(m[c], n[c]).alias(c) for c in cols]
+    picked = [F.when(F.col("_m").isNotNull(), F.col(f"_o_{c}")).otherwise(F.col(f"_n_{c}")).alias(c)
+              for c in cols]
     mm, nn = F.coalesce(F.col("_m"), F.lit(0)), F.coalesce(F.col("_n"), F.lit(0))
     return (j.select(*picked, mm.alias("m"), nn.alias("n"))
              .where(F.col("m") != F.col("n"))
