@@ -156,22 +156,22 @@ def table_violations(df: DataFrame, rules: TableRules,
     DataFrame whose first column holds the parent keys.
     """
     rows = df.distinct()
-    key = F.col(rules.key).cast("long")
     checks = row_rule_checks(rules)
-    out = []
-    if checks:
-        tagged = F.array(*[F.when(cond, F.struct(F.lit(r).alias("rule"), F.lit(c).alias("column_name")))
-                           for r, c, cond in checks])
-        out.append(rows.select(key.alias("row_key"), F.explode(F.array_compact(tagged)).alias("v"))
-                       .select(F.col("v.rule"), F.col("v.column_name"), "row_key"))
+    flagged = rows
     for col in [rules.key, *rules.unique_also]:
-        out.append(clashing_rows(rows, col).select(
-            F.lit("unique").alias("rule"), F.lit(col).alias("column_name"), key.alias("row_key")))
+        clash = (rows.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+                 .where(F.col("_n") > 1).select(col, F.lit(True).alias(f"_u_{col}")))
+        flagged = flagged.join(clash, col, "left")
+        checks.append(("unique", col, F.col(f"_u_{col}").isNotNull()))
     for col, parent in rules.foreign_keys.items():
-        out.append(orphans(rows, col, parents[parent]).select(
-            F.lit("foreign_key").alias("rule"), F.lit(col).alias("column_name"), key.alias("row_key")))
-    result = out[0]
-    for part in out[1:]:
-        result = result.unionByName(part)
+        pk = parents[parent]
+        pk = pk.select(F.col(pk.columns[0]).alias(col)).distinct().withColumn(f"_fk_{col}", F.lit(True))
+        flagged = flagged.join(pk, col, "left")
+        checks.append(("foreign_key", col, F.col(col).isNotNull() & F.col(f"_fk_{col}").isNull()))
+    tagged = F.array(*[F.when(cond, F.struct(F.lit(r).alias("rule"), F.lit(c).alias("column_name")))
+                       for r, c, cond in checks])
+    result = (flagged.select(F.col(rules.key).cast("long").alias("row_key"),
+                             F.explode(F.array_compact(tagged)).alias("v"))
+              .select(F.col("v.rule"), F.col("v.column_name"), "row_key"))
     return (result.select(F.lit(rules.table).alias("table_name"), "rule", "column_name", "row_key")
                   .distinct())

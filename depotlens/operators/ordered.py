@@ -8,7 +8,8 @@ summary is scanned per key (at most ``n_buckets`` rows per key), and the two
 are joined back. A key holding a third of all rows is spread over all buckets.
 
 The order column must be an integer that is unique within each key, and key
-columns must not be NULL.
+columns must not be NULL. The input is checkpointed to
+``spark.checkpoint.dir`` once, because the scan reads it three times.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ def default_buckets(df: DataFrame) -> int:
 
 
 def _with_bucket(df: DataFrame, order_col: str, n_buckets: int | None) -> DataFrame:
+    """Materialise ``df`` once (a reliable checkpoint in the shared folder,
+    since it is read three times) and add its order-range bucket."""
     n = n_buckets or default_buckets(df)
+    df = df.checkpoint(eager=True)
     lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
     if lo is None:
         return df.withColumn(_B, F.lit(0))

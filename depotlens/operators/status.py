@@ -56,35 +56,31 @@ def status_writes(rentals: DataFrame, changes: DataFrame, as_of: dt.date,
 
     ord_delta = F.col("seq") * 2
     ord_write = F.col("seq") * 2 + 1
-    lost = ch.where(F.col("_prev.present") & F.col("_prev.active")).select(
-        F.col("_prev.vehicle_id").alias("vehicle_id"), ord_delta.alias("ord"), F.col("seq"),
-        F.lit(-1).alias("delta"), F.lit(None).cast("string").alias("status"), F.lit(False).alias("if_idle"))
-    gained = ch.where(F.col("_new.present") & F.col("_new.active")).select(
-        F.col("_new.vehicle_id").alias("vehicle_id"), ord_delta.alias("ord"), F.col("seq"),
-        F.lit(1).alias("delta"), F.lit(None).cast("string").alias("status"), F.lit(False).alias("if_idle"))
-
     after_v, before_v = F.col("after.vehicle_id"), F.col("before.vehicle_id")
     moved = ~after_v.eqNullSafe(before_v)
     covers = F.coalesce(active_on(F.col("after.start_date"), F.col("after.end_date"), as_of), F.lit(False))
-
-    def write(cond, vehicle, status, if_idle):
-        return ch.where(cond).select(
-            vehicle.alias("vehicle_id"), ord_write.alias("ord"), F.col("seq"), F.lit(0).alias("delta"),
-            F.lit(status).alias("status"), F.lit(if_idle).alias("if_idle"))
-
     op = F.col("op")
-    writes = [
-        write(op == "I", after_v, UNAVAILABLE, False),
-        write((op == "U") & moved, after_v, UNAVAILABLE, False),
-        write((op == "U") & moved, before_v, AVAILABLE, True),
-        write((op == "U") & ~moved & covers, after_v, UNAVAILABLE, False),
-        write((op == "U") & ~moved & ~covers, after_v, AVAILABLE, True),
-        write(op == "D", before_v, AVAILABLE, True),
-    ]
-    events = lost.unionByName(gained)
-    for w in writes:
-        events = events.unionByName(w)
-    events = events.where(F.col("vehicle_id").isNotNull())
+
+    def event(cond, vehicle, order, delta, status, if_idle):
+        return F.when(cond, F.struct(vehicle.cast("long").alias("vehicle_id"), order.alias("ord"),
+                                     F.lit(delta).alias("delta"), F.lit(status).cast("string").alias("status"),
+                                     F.lit(if_idle).alias("if_idle")))
+
+    # Every row a change can cause, built in one pass: the -1/+1 deltas of
+    # the rental leaving and entering "active today", then the status writes
+    # of the trigger rules; a release is kept only if the vehicle is idle.
+    possible = F.array(
+        event(F.col("_prev.present") & F.col("_prev.active"), F.col("_prev.vehicle_id"), ord_delta, -1, None, False),
+        event(F.col("_new.present") & F.col("_new.active"), F.col("_new.vehicle_id"), ord_delta, 1, None, False),
+        event(op == "I", after_v, ord_write, 0, UNAVAILABLE, False),
+        event((op == "U") & moved, after_v, ord_write, 0, UNAVAILABLE, False),
+        event((op == "U") & moved, before_v, ord_write, 0, AVAILABLE, True),
+        event((op == "U") & ~moved & covers, after_v, ord_write, 0, UNAVAILABLE, False),
+        event((op == "U") & ~moved & ~covers, after_v, ord_write, 0, AVAILABLE, True),
+        event(op == "D", before_v, ord_write, 0, AVAILABLE, True),
+    )
+    events = (ch.select("seq", F.explode(F.array_compact(possible)).alias("e"))
+                .select("seq", "e.*").where(F.col("vehicle_id").isNotNull()))
 
     base = (rentals.where(active_on("start_date", "end_date", as_of) & F.col("vehicle_id").isNotNull())
                    .groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("_base")))

@@ -23,7 +23,7 @@ from depotlens.plans.common import (
 )
 from depotlens.plans.sql_common import ACCEPTED_JOBS_SQL, ACCEPTED_PAYMENTS_SQL, ACCEPTED_RENTALS_SQL
 from depotlens.sources.schemas import MONEY_SUM
-from depotlens.sources.tables import define_view, read_table, write_and_read
+from depotlens.sources.tables import define_view, drop_copies, read_table, write_and_read
 
 # ---------------------------------------------------------------- utilization
 
@@ -490,12 +490,14 @@ def rental_payment_detail(spark: SparkSession, root: str, tables: dict[str, Data
     the two dimension tables.
     """
     t = dict(tables or {})
-    pay = t.get("rental_payment", read_table(spark, root, "rental_payment")).distinct()
-    rental = t.get("rental_contract", read_table(spark, root, "rental_contract")).distinct()
-    renter = t.get("renter", read_table(spark, root, "renter")).distinct()
-    vehicle = t.get("fleet_vehicle", read_table(spark, root, "fleet_vehicle")).distinct()
-    return (pay.select("payment_id", "rental_id", "amount")
-            .join(rental.select("rental_id", "renter_id", "vehicle_id"), "rental_id")
+    pay = t.get("rental_payment", read_table(spark, root, "rental_payment"))
+    rental = t.get("rental_contract", read_table(spark, root, "rental_contract"))
+    renter = t.get("renter", read_table(spark, root, "renter"))
+    vehicle = t.get("fleet_vehicle", read_table(spark, root, "fleet_vehicle"))
+    # Re-sent payments and rentals are copies sharing their id; renter and
+    # vehicle ids are unique. Dropping copies by id keeps the scans narrow.
+    return (drop_copies(pay, "payment_id", "rental_id", "amount")
+            .join(drop_copies(rental, "rental_id", "renter_id", "vehicle_id"), "rental_id")
             .join(renter.select("renter_id", "full_name"), "renter_id")
             .join(vehicle.select("vehicle_id", "model"), "vehicle_id")
             .select("payment_id", "rental_id", "full_name", "model", "amount"))

@@ -49,3 +49,16 @@ def define_view(df: DataFrame, name: str) -> DataFrame:
     """Name a query as a temporary view, replacing any earlier definition."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def drop_copies(df: DataFrame, key: str, *cols: str) -> DataFrame:
+    """Keep ``cols`` (and ``key``) of a table whose re-sent rows are exact
+    copies sharing their key, with one row per key.
+
+    Selecting first lets the scan read only those columns, and de-duplicating
+    on the key alone shuffles one narrow row per input row, partitioned the
+    way a later join on ``key`` needs it. Only for tables where rows equal in
+    ``key`` are copies; otherwise use ``distinct()``.
+    """
+    keep = [key, *[c for c in cols if c != key]]
+    return df.select(*keep).dropDuplicates([key])
