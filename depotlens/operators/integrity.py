@@ -120,23 +120,33 @@ def accepted_rentals(rental: DataFrame, renter: DataFrame, vehicle: DataFrame,
     """Distinct rentals with a non-negative cost, ordered dates and existing
     renter, vehicle and staff member.
 
-    The parent checks are semi joins; the parents are dimension tables, which
-    adaptive execution broadcasts when their measured size allows it.
+    Stored rows that share a rental id are re-sent copies, so the row checks
+    run before de-duplicating on the id alone: the filters reach the scan,
+    and a caller that needs three columns reads and shuffles only those (a
+    whole-row ``distinct()`` would read and shuffle every column). The parent
+    checks are semi joins; the parents are dimension tables, which adaptive
+    execution broadcasts when their measured size allows it.
     """
     cols = rental.columns
-    ok = rental.distinct().where(
+    ok = rental.where(
         F.col("total_cost").isNotNull() & (F.col("total_cost") >= 0)
         & (F.col("end_date") >= F.col("start_date")))
     return (ok.join(renter.select("renter_id"), "renter_id", "left_semi")
               .join(vehicle.select("vehicle_id"), "vehicle_id", "left_semi")
               .join(staff.select("staff_id"), "staff_id", "left_semi")
+              .dropDuplicates(["rental_id"])
               .select(*cols))
 
 
 def accepted_payments(payment: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Distinct payments with a non-negative amount for an accepted rental."""
-    return (payment.distinct().where(F.col("amount") >= 0)
+    """Distinct payments with a non-negative amount for an accepted rental.
+
+    Rows sharing a payment id are copies; de-duplicating on the id after the
+    checks keeps the scan narrow, as for rentals.
+    """
+    return (payment.where(F.col("amount") >= 0)
                    .join(accepted.select("rental_id"), "rental_id", "left_semi")
+                   .dropDuplicates(["payment_id"])
                    .select(*payment.columns))
 
 

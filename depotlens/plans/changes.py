@@ -30,7 +30,7 @@ from depotlens.sources.tables import read_table, write_and_read, write_table
 
 
 def _stored_rentals(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "rental_contract").distinct()
+    return read_table(spark, root, "rental_contract").dropDuplicates(["rental_id"])
 
 
 def _changes(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +110,7 @@ def payments_after_changes(spark: SparkSession, root: str, out_dir: str | None =
     stored = _stored_rentals(spark, root)
     after = apply_change_log(stored, _changes(spark, root))
     deleted = stored.select("rental_id").join(after.select("rental_id"), "rental_id", "left_anti")
-    pay = read_table(spark, root, "rental_payment").distinct()
+    pay = read_table(spark, root, "rental_payment").dropDuplicates(["payment_id"])
     return write_and_read(spark, pay.join(deleted, "rental_id", "left_anti").select(*pay.columns),
                           f"{out}/rental_payment")
 
@@ -200,7 +200,7 @@ FROM ins
 
 def effective_rental_updates(spark: SparkSession, root: str) -> DataFrame:
     """Update records that really change a field, with the changed field names."""
-    ch = read_table(spark, root, "rental_change").where(F.col("op") == "U").distinct()
+    ch = read_table(spark, root, "rental_change").where(F.col("op") == "U").dropDuplicates(["seq"])
     return (ch.select("seq", "rental_id", fields_differ("before", "after", IMAGE_FIELDS).alias("changed_fields"))
             .where(F.size("changed_fields") > 0))
 
@@ -383,7 +383,7 @@ def merge_cost_increments(spark: SparkSession, root: str) -> DataFrame:
     ups = (_changes(spark, root).where((F.col("op") == "U") & F.col("before.total_cost").isNotNull()
                                        & F.col("after.total_cost").isNotNull())
            .select("rental_id", (F.col("after.total_cost") - F.col("before.total_cost")).alias("increment")))
-    base = (read_table(spark, root, "rental_contract").select("rental_id", "total_cost").distinct()
+    base = (read_table(spark, root, "rental_contract").select("rental_id", "total_cost")
             .groupBy("rental_id").agg(F.max("total_cost").alias("base_cost")))
     return merge_increments(base, ups)
 

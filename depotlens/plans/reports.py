@@ -245,7 +245,7 @@ FROM jobs GROUP BY 1 ORDER BY 1
 
 def rental_cost_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Rentals whose stored cost differs from inclusive days times the daily rate."""
-    rental = read_table(spark, root, "rental_contract").distinct()
+    rental = read_table(spark, root, "rental_contract").dropDuplicates(["rental_id"])
     vehicle = read_table(spark, root, "fleet_vehicle").where(F.col("daily_rate").isNotNull())
     days = inclusive_days("start_date", "end_date")
     expected = (F.col("days").cast("decimal(20,0)") * F.col("daily_rate")).cast(MONEY_SUM)
@@ -330,7 +330,7 @@ def payments_by_site(spark: SparkSession, root: str) -> DataFrame:
     Methods are grouped ignoring case and surrounding blanks, and shown in
     their most frequent trimmed spelling (ties: lowest in binary order).
     """
-    pay = (read_table(spark, root, "rental_payment").distinct()
+    pay = (read_table(spark, root, "rental_payment").dropDuplicates(["payment_id"])
            .withColumn("_spelling", F.trim("method"))
            .withColumn("_key", F.upper(F.col("_spelling"))))
     totals = pay.groupBy("site", "_key").agg(
@@ -452,7 +452,7 @@ def renter_spend(spark: SparkSession, root: str) -> DataFrame:
     renter crosses to the renter table; the corporate renter holding a tenth
     of all rentals becomes one partial sum per task.
     """
-    rental = read_table(spark, root, "rental_contract").distinct()
+    rental = read_table(spark, root, "rental_contract").dropDuplicates(["rental_id"])
     per = rental.groupBy("renter_id").agg(F.count(F.lit(1)).alias("rentals"),
                                           F.sum("total_cost").cast(MONEY_SUM).alias("total_cost"))
     renter = read_table(spark, root, "renter").select("renter_id", "full_name")
@@ -470,7 +470,7 @@ GROUP BY n.renter_id, n.full_name
 
 def renter_rental_costs(spark: SparkSession, root: str) -> DataFrame:
     """Each rental's cost beside its renter's name."""
-    rental = read_table(spark, root, "rental_contract").distinct()
+    rental = read_table(spark, root, "rental_contract").dropDuplicates(["rental_id"])
     renter = read_table(spark, root, "renter").select("renter_id", "full_name")
     return rental.join(renter, "renter_id").select("rental_id", "full_name", "total_cost")
 

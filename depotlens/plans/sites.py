@@ -42,7 +42,7 @@ FROM renter
 def cross_site_rentals(spark: SparkSession, root: str, region: str = "North") -> DataFrame:
     """Renters of one regional fragment joined with the rentals held at another site."""
     renter = read_table(spark, root, "renter").where(fold_key("region") == F.lit(region.strip().upper()))
-    rental = read_table(spark, root, "rental_contract").distinct()
+    rental = read_table(spark, root, "rental_contract").dropDuplicates(["rental_id"])
     return (rental.select("rental_id", "renter_id").join(renter.select("renter_id", "full_name"), "renter_id")
             .select("renter_id", "full_name", "rental_id"))
 
@@ -74,8 +74,8 @@ def paired_load(spark: SparkSession, root: str, out_dir: str | None = None) -> D
     """Accept each rental together with all its payments, or neither, naming
     the reason for refusals; writes the accepted rentals and payments."""
     out = out_folder(spark, "paired_load", out_dir)
-    rental = read_table(spark, root, "rental_contract").distinct()
-    pay = read_table(spark, root, "rental_payment").distinct()
+    rental = read_table(spark, root, "rental_contract").dropDuplicates(["rental_id"])
+    pay = read_table(spark, root, "rental_payment").dropDuplicates(["payment_id"])
     flagged = (rental
                .join(read_table(spark, root, "renter").select("renter_id").withColumn("_r", F.lit(True)), "renter_id", "left")
                .join(read_table(spark, root, "fleet_vehicle").select("vehicle_id").withColumn("_v", F.lit(True)),
@@ -115,8 +115,8 @@ SELECT rental_id, reason IS NULL AS accepted, reason, CAST(n AS BIGINT) AS payme
 
 def reconcile_sites(spark: SparkSession, root: str) -> DataFrame:
     """Classify each rental as matched, local only, remote only or amount differing."""
-    rental = read_table(spark, root, "rental_contract").distinct()
-    pay = read_table(spark, root, "rental_payment").distinct()
+    rental = read_table(spark, root, "rental_contract").dropDuplicates(["rental_id"])
+    pay = read_table(spark, root, "rental_payment").dropDuplicates(["payment_id"])
     return reconcile(rental, pay)
 
 

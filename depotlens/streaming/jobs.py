@@ -135,7 +135,7 @@ def stream_vehicle_status(spark: SparkSession, root: str, as_of: dt.date = DEFAU
     arrival order. Returns the latest statuses.
     """
     out = out_folder(spark, "stream_vehicle_status", out_dir)
-    stored = read_table(spark, root, "rental_contract").distinct()
+    stored = read_table(spark, root, "rental_contract").dropDuplicates(["rental_id"])
     vehicle = read_table(spark, root, "fleet_vehicle").select("vehicle_id", "status")
     log_path, status_path = f"{out}/state/log", f"{out}/state/vehicle_status"
 
@@ -181,7 +181,7 @@ def stream_rental_upserts(spark: SparkSession, root: str, out_dir: str | None =
     rows merged with that state; it is written when the run ends.
     """
     out = out_folder(spark, "stream_rental_upserts", out_dir)
-    stored = read_table(spark, root, "rental_contract").distinct()
+    stored = read_table(spark, root, "rental_contract").dropDuplicates(["rental_id"])
     state_path = f"{out}/state/last_change"
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
