@@ -13,7 +13,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from depotlens.functions.dates import active_on, inclusive_days
+from depotlens.functions.dates import active_on, inclusive_days, month_slices
+from depotlens.operators.ordered import previous_value
 from depotlens.plans.common import (
     DEFAULT_DAY,
     accepted_jobs_at,
@@ -526,3 +527,97 @@ SELECT * FROM prescription
 WHERE start_at IS NOT NULL AND start_at <= TIMESTAMP '2025-09-15 12:00:00'
   AND (end_at IS NULL OR end_at >= TIMESTAMP '2025-09-15 12:00:00')
 """
+
+# ---------------------------------------------------------------- seasonality and service gaps
+
+
+def rental_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per calendar month and vehicle type: rented days falling in the month,
+    rentals starting in it, payments received in it and their sum.
+
+    A rental that spans months gives each month its own share of days;
+    a payment counts in the month it was made, whenever the rental ran.
+    Vehicle types are trimmed and upper-cased so that spellings of one type
+    fall together. Both sides are summed per (vehicle, month) before they
+    meet, and only then joined to the vehicle table for the type, so a
+    heavily rented vehicle is one partial sum per task.
+    """
+    acc = accepted_rentals_at(spark, root).select("rental_id", "vehicle_id", "start_date", "end_date")
+    slices = acc.select("vehicle_id", F.trunc("start_date", "month").alias("_first"),
+                        F.explode(month_slices("start_date", "end_date")).alias("_s"))
+    days = (slices.groupBy("vehicle_id", F.col("_s.month").alias("month"))
+                  .agg(F.sum("_s.days").alias("_days"),
+                       F.count(F.when(F.col("_s.month") == F.col("_first"), 1)).alias("_started")))
+    pay = drop_copies(read_table(spark, root, "rental_payment").where(F.col("amount") >= 0),
+                      "payment_id", "rental_id", "amount", "paid_at")
+    per_rental = (pay.groupBy("rental_id", F.trunc(F.to_date("paid_at"), "month").alias("month"))
+                     .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amount")))
+    money = (per_rental.join(acc.select("rental_id", "vehicle_id"), "rental_id")
+                       .groupBy("vehicle_id", "month")
+                       .agg(F.sum("_n").alias("_n"), F.sum("_amount").alias("_amount")))
+    vehicle = read_table(spark, root, "fleet_vehicle").select(
+        "vehicle_id", F.upper(F.trim("vehicle_type")).alias("vehicle_type"))
+    return (days.join(money, ["vehicle_id", "month"], "full").join(vehicle, "vehicle_id")
+            .groupBy("month", "vehicle_type")
+            .agg(F.coalesce(F.sum("_days"), F.lit(0)).cast("long").alias("rental_days"),
+                 F.coalesce(F.sum("_started"), F.lit(0)).cast("long").alias("rentals_started"),
+                 F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("payments"),
+                 F.coalesce(F.sum("_amount"), F.lit(0)).cast(MONEY_SUM).alias("revenue"))
+            .orderBy("month", "vehicle_type"))
+
+
+RENTAL_REVENUE_BY_MONTH_SQL = f"""
+WITH {ACCEPTED_RENTALS_SQL}, {ACCEPTED_PAYMENTS_SQL},
+vt AS (SELECT vehicle_id, upper(trim(vehicle_type)) AS vehicle_type FROM fleet_vehicle),
+slices AS (
+  SELECT a.vehicle_id, CAST(m.month AS DATE) AS month, a.start_date, a.end_date
+  FROM accepted a,
+       LATERAL (SELECT unnest(generate_series(date_trunc('month', a.start_date),
+                                              date_trunc('month', a.end_date), INTERVAL 1 MONTH)) AS month) m
+),
+days AS (
+  SELECT vt.vehicle_type, s.month,
+         sum(datediff('day', greatest(s.start_date, s.month), least(s.end_date, last_day(s.month))) + 1) AS d,
+         sum(CASE WHEN s.month = CAST(date_trunc('month', s.start_date) AS DATE) THEN 1 ELSE 0 END) AS started
+  FROM slices s JOIN vt USING (vehicle_id) GROUP BY 1, 2
+),
+money AS (
+  SELECT vt.vehicle_type, CAST(date_trunc('month', p.paid_at) AS DATE) AS month,
+         count(*) AS n, sum(p.amount) AS amt
+  FROM paid p JOIN accepted a USING (rental_id) JOIN vt ON vt.vehicle_id = a.vehicle_id GROUP BY 1, 2
+)
+SELECT coalesce(d.month, m.month) AS month, coalesce(d.vehicle_type, m.vehicle_type) AS vehicle_type,
+       CAST(coalesce(d.d, 0) AS BIGINT) AS rental_days, CAST(coalesce(d.started, 0) AS BIGINT) AS rentals_started,
+       CAST(coalesce(m.n, 0) AS BIGINT) AS payments, CAST(coalesce(m.amt, 0) AS DECIMAL(22,2)) AS revenue
+FROM days d FULL JOIN money m ON d.month = m.month AND d.vehicle_type = m.vehicle_type
+ORDER BY 1, 2
+"""
+
+
+def job_gap_days(spark: SparkSession, root: str) -> DataFrame:
+    """Per vehicle and day with accepted maintenance work: the jobs and cost
+    of that day, the vehicle's previous service day and the days since it
+    (NULL on a vehicle's first day). Long gaps point at vehicles overdue for
+    service.
+
+    Jobs are first summed per (vehicle, day); the previous day then comes from
+    an ordered scan that splits each vehicle's days into date ranges, so a
+    vehicle holding most of the jobs is not a single task.
+    """
+    per_day = (accepted_jobs_at(spark, root).groupBy("vehicle_id", "job_date")
+               .agg(F.count(F.lit(1)).alias("jobs"), F.sum("cost").cast(MONEY_SUM).alias("cost"))
+               .withColumn("_day", F.unix_date("job_date").cast("long")))
+    with_prev = previous_value(per_day, ["vehicle_id"], "_day", F.col("job_date"), "previous_job_date")
+    return with_prev.select("vehicle_id", "job_date", F.col("jobs").cast("long").alias("jobs"), "cost",
+                            "previous_job_date",
+                            F.datediff("job_date", "previous_job_date").alias("gap_days"))
+
+
+JOB_GAP_DAYS_SQL = f"""
+WITH {ACCEPTED_JOBS_SQL},
+d AS (SELECT vehicle_id, job_date, count(*) AS jobs, sum(cost) AS cost FROM jobs GROUP BY 1, 2)
+SELECT vehicle_id, job_date, CAST(jobs AS BIGINT) AS jobs, CAST(cost AS DECIMAL(22,2)) AS cost,
+       lag(job_date) OVER w AS previous_job_date,
+       CAST(datediff('day', lag(job_date) OVER w, job_date) AS INTEGER) AS gap_days
+FROM d WINDOW w AS (PARTITION BY vehicle_id ORDER BY job_date)
+"""
