@@ -78,14 +78,15 @@ def bulk_load(source: DataFrame, target: str, names: list[str], types: list,
               parallelism: int = 1, mode: str = "append") -> None:
     """Copy ``source`` into a staging table by column position.
 
-    ``parallelism`` sets how many tasks write (each writes its own files);
-    it changes speed only, never the rows loaded.
+    With the default degree of 1 (no hint) each input split is written by its
+    own task, so the load grows with the source instead of passing it through
+    one writer. A larger ``parallelism`` asks for exactly that many writers
+    (each writes its own files). It changes speed and file count only, never
+    the rows loaded.
     """
     rows = by_position(source, names, types)
     if parallelism > 1:
         rows = rows.repartition(parallelism)
-    else:
-        rows = rows.coalesce(1)
     rows.write.mode(mode).parquet(target)
 
 

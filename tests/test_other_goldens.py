@@ -12,6 +12,7 @@ import pytest
 
 from depotlens.plans import billing, checks, clinics, sites
 from depotlens.sources.schemas import SCHEMAS
+from depotlens.sources.sites import truncate_reload
 from depotlens.streaming import jobs
 
 CLINICS = [(1, "One", (30.060, -1.957)), (2, "Two", (30.065, -1.957)), (3, "Three", (30.060, -1.949)),
@@ -145,3 +146,23 @@ def test_fragments_cover_the_input(spark, table_root):
     assert got == {1: "North", 2: "South", 3: None, 4: None}
     folders = {f for f in os.listdir(f"{out}/renter_fragments") if f.startswith("fragment=")}
     assert folders == {"fragment=North", "fragment=South", "fragment=__HIVE_DEFAULT_PARTITION__"}
+
+
+@pytest.mark.parametrize("parallelism", [1, 3])
+def test_staging_reload_keeps_every_row_whatever_the_degree(spark, table_root, tmp_path, parallelism):
+    pay = SCHEMAS["rental_payment"]
+    rows = [(i, i % 4, D(f"{i}.50"), dt.datetime(2025, 1, 1 + i % 28), "Card", "site_hq") for i in range(1, 41)]
+    # Two identical copies stay two rows: staging does no validation.
+    rows.append(rows[0])
+    src = spark.createDataFrame(rows, pay).repartition(5)
+    target = str(tmp_path / "staging")
+    names = ["payment_id", "rental_id", "amount", "paid_at"]
+    types = ["long", "long", "decimal(12,2)", "timestamp_ntz"]
+    # A stale earlier load the reload must replace.
+    spark.createDataFrame([(999, 9, D("1.00"), dt.datetime(2020, 1, 1))],
+                          "payment_id long, rental_id long, amount decimal(12,2), paid_at timestamp_ntz") \
+        .write.parquet(target)
+    for _ in range(2):
+        truncate_reload(src, target, names, types, parallelism)
+        got = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+        assert got == sorted(r[:4] for r in rows)
