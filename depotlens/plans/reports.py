@@ -531,6 +531,10 @@ WHERE start_at IS NOT NULL AND start_at <= TIMESTAMP '2025-09-15 12:00:00'
 # ---------------------------------------------------------------- seasonality and service gaps
 
 
+# One month's share of a rental: days rented, whether it started, payments and their sum.
+_MONTH_CELL = "struct<month:date,days:bigint,started:bigint,n:bigint,amount:decimal(22,2)>"
+
+
 def rental_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Per calendar month and vehicle type: rented days falling in the month,
     rentals starting in it, payments received in it and their sum.
@@ -538,31 +542,47 @@ def rental_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     A rental that spans months gives each month its own share of days;
     a payment counts in the month it was made, whenever the rental ran.
     Vehicle types are trimmed and upper-cased so that spellings of one type
-    fall together. Both sides are summed per (vehicle, month) before they
-    meet, and only then joined to the vehicle table for the type, so a
-    heavily rented vehicle is one partial sum per task.
+    fall together.
+
+    The rental table is scanned once. Payments are summed per (rental,
+    month) and gathered per rental (at most one entry per month, however
+    many payments), joined to the rentals on the rental id both sides are
+    already partitioned by, and each rental then emits one cell per month it
+    covers and per month it was paid in. Cells are summed per (vehicle,
+    month), so a heavily rented vehicle is one partial sum per task, and only
+    then joined to the vehicle table for the type.
     """
     acc = accepted_rentals_at(spark, root).select("rental_id", "vehicle_id", "start_date", "end_date")
-    slices = acc.select("vehicle_id", F.trunc("start_date", "month").alias("_first"),
-                        F.explode(month_slices("start_date", "end_date")).alias("_s"))
-    days = (slices.groupBy("vehicle_id", F.col("_s.month").alias("month"))
-                  .agg(F.sum("_s.days").alias("_days"),
-                       F.count(F.when(F.col("_s.month") == F.col("_first"), 1)).alias("_started")))
     pay = drop_copies(read_table(spark, root, "rental_payment").where(F.col("amount") >= 0),
                       "payment_id", "rental_id", "amount", "paid_at")
-    per_rental = (pay.groupBy("rental_id", F.trunc(F.to_date("paid_at"), "month").alias("month"))
-                     .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amount")))
-    money = (per_rental.join(acc.select("rental_id", "vehicle_id"), "rental_id")
-                       .groupBy("vehicle_id", "month")
-                       .agg(F.sum("_n").alias("_n"), F.sum("_amount").alias("_amount")))
+    paid = (pay.groupBy("rental_id", F.trunc(F.to_date("paid_at"), "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").cast(MONEY_SUM).alias("amount"))
+               .groupBy("rental_id").agg(F.collect_list(F.struct("month", "n", "amount")).alias("_paid")))
+
+    def cell(month, days, started, n, amount):
+        return F.struct(month.alias("month"), days.cast("long").alias("days"),
+                        started.cast("long").alias("started"), n.cast("long").alias("n"),
+                        amount.cast(MONEY_SUM).alias("amount"))
+
+    first = F.trunc("start_date", "month")
+    zero, none = F.lit(0), F.lit(0).cast(MONEY_SUM)
+    rented = F.transform(month_slices("start_date", "end_date"),
+                         lambda m: cell(m["month"], m["days"], (m["month"] == first).cast("int"), zero, none))
+    payments = F.transform(F.col("_paid"), lambda p: cell(p["month"], zero, zero, p["n"], p["amount"]))
+    cells = F.concat(rented, F.coalesce(payments, F.array().cast(f"array<{_MONTH_CELL}>")))
+    per_vehicle = (acc.join(paid, "rental_id", "left")
+                      .select("vehicle_id", F.explode(cells).alias("c"))
+                      .groupBy("vehicle_id", F.col("c.month").alias("month"))
+                      .agg(F.sum("c.days").alias("_days"), F.sum("c.started").alias("_started"),
+                           F.sum("c.n").alias("_n"), F.sum("c.amount").alias("_amount")))
     vehicle = read_table(spark, root, "fleet_vehicle").select(
         "vehicle_id", F.upper(F.trim("vehicle_type")).alias("vehicle_type"))
-    return (days.join(money, ["vehicle_id", "month"], "full").join(vehicle, "vehicle_id")
+    return (per_vehicle.join(vehicle, "vehicle_id")
             .groupBy("month", "vehicle_type")
-            .agg(F.coalesce(F.sum("_days"), F.lit(0)).cast("long").alias("rental_days"),
-                 F.coalesce(F.sum("_started"), F.lit(0)).cast("long").alias("rentals_started"),
-                 F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("payments"),
-                 F.coalesce(F.sum("_amount"), F.lit(0)).cast(MONEY_SUM).alias("revenue"))
+            .agg(F.sum("_days").cast("long").alias("rental_days"),
+                 F.sum("_started").cast("long").alias("rentals_started"),
+                 F.sum("_n").cast("long").alias("payments"),
+                 F.sum("_amount").cast(MONEY_SUM).alias("revenue"))
             .orderBy("month", "vehicle_type"))
 
 
