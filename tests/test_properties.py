@@ -10,6 +10,7 @@ import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from depotlens.functions.dates import month_slices
 from depotlens.functions.geo import EARTH_RADIUS_KM
 from depotlens.operators.ordered import number_rows, previous_value, running_aggregate
 from depotlens.operators.spatial import pairs_within
@@ -135,3 +136,21 @@ def test_grid_pairs_equal_brute_force(spark):
         want = {(a[0], b[0]) for a in pts for b in pts
                 if a[0] < b[0] and _haversine(a[1:], b[1:]) <= km}
         assert got == want and (0, 400) in got
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(spans=st.lists(st.tuples(st.integers(0, 3 * 366), st.integers(0, 800)), min_size=1, max_size=12))
+def test_month_slices_walk_every_day(spark, spans):
+    # Intervals start anywhere in 2023-2025 (a leap February included) and run up to two years.
+    start0 = dt.date(2023, 1, 1)
+    rows = [(i, start0 + dt.timedelta(days=a), start0 + dt.timedelta(days=a + n)) for i, (a, n) in enumerate(spans)]
+    df = spark.createDataFrame(rows, "id int, s date, e date")
+    got = {r.id: [(x.month, x.days) for x in r.m]
+           for r in df.select("id", month_slices("s", "e").alias("m")).collect()}
+    for i, s, e in rows:
+        want: dict[dt.date, int] = {}
+        day = s
+        while day <= e:
+            want[day.replace(day=1)] = want.get(day.replace(day=1), 0) + 1
+            day += dt.timedelta(days=1)
+        assert got[i] == sorted(want.items())
