@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 from depotlens.functions.text import fold_key
 from depotlens.operators.sites import paired_verdicts, reconcile
-from depotlens.plans.common import DEFAULT_AUDIT_TIME, out_folder
+from depotlens.plans.common import DEFAULT_AUDIT_TIME, accepted_rentals_at, out_folder
+from depotlens.plans.sql_common import ACCEPTED_RENTALS_SQL
 from depotlens.sources.schemas import MONEY
 from depotlens.sources.sites import label_fragments, truncate_reload
 from depotlens.sources.tables import read_table, write_and_read, write_table
@@ -39,6 +40,41 @@ FROM renter
 """
 
 
+def renter_fragment_sizes(spark: SparkSession, root: str, regions: list[str] | None = None) -> DataFrame:
+    """Renters, renters with at least one accepted rental, and accepted
+    rentals per regional fragment, to size each fragment before placing it at
+    a site. Regions are compared trimmed and case-folded, as when the
+    fragments are stored; renters of no listed region form the NULL fragment.
+
+    Rentals are counted per renter first, so the join meets one row per
+    renter and a renter holding a third of all rentals is one partial count
+    per task.
+    """
+    regions = regions or ["North", "South"]
+    renter = label_fragments(read_table(spark, root, "renter").select("renter_id", "region"),
+                             [(r, fold_key("region") == F.lit(r.strip().upper())) for r in regions])
+    per_renter = accepted_rentals_at(spark, root).groupBy("renter_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (renter.join(per_renter, "renter_id", "left").groupBy("fragment")
+            .agg(F.count(F.lit(1)).alias("renters"), F.count("_n").alias("active_renters"),
+                 F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rentals"))
+            .orderBy(F.col("fragment").asc_nulls_last()))
+
+
+RENTER_FRAGMENT_SIZES_SQL = f"""
+WITH {ACCEPTED_RENTALS_SQL},
+n AS (SELECT renter_id, count(*) AS n FROM accepted GROUP BY 1),
+f AS (
+  SELECT renter_id,
+         CASE WHEN upper(trim(region)) = 'NORTH' THEN 'North' WHEN upper(trim(region)) = 'SOUTH' THEN 'South' END
+           AS fragment
+  FROM renter
+)
+SELECT f.fragment, CAST(count(*) AS BIGINT) AS renters, CAST(count(n.n) AS BIGINT) AS active_renters,
+       CAST(coalesce(sum(n.n), 0) AS BIGINT) AS rentals
+FROM f LEFT JOIN n USING (renter_id)
+GROUP BY 1 ORDER BY 1 NULLS LAST
+"""
+
 def cross_site_rentals(spark: SparkSession, root: str, region: str = "North") -> DataFrame:
     """Renters of one regional fragment joined with the rentals held at another site."""
     renter = read_table(spark, root, "renter").where(fold_key("region") == F.lit(region.strip().upper()))

@@ -166,3 +166,26 @@ def test_staging_reload_keeps_every_row_whatever_the_degree(spark, table_root, t
         truncate_reload(src, target, names, types, parallelism)
         got = sorted(tuple(r) for r in spark.read.parquet(target).collect())
         assert got == sorted(r[:4] for r in rows)
+
+
+def test_fragment_sizes_fold_regions_and_count_accepted_rentals(spark, table_root):
+    # Names and licences are made up for the test.
+    renters = [(1, "A", "L1", None, None, " north"), (2, "B", "L2", None, None, "NORTH"),
+               (3, "C", "L3", None, None, "South"), (4, "D", "L4", None, None, None),
+               (5, "E", "L5", None, None, "East"), (6, "F", "L6", None, None, "south ")]
+    booked = dt.datetime(2025, 1, 1, 9, 0)
+    day = dt.date(2025, 3, 1)
+    rentals = [(100 + i, 1, 1, 1, day, day, D("10.00"), booked) for i in range(30)]
+    rentals += [(200, 3, 1, 1, day, day, D("10.00"), booked),
+                (201, 4, 1, 1, day, day, D("10.00"), booked),
+                # Rejected: a negative cost, an unknown renter.
+                (202, 6, 1, 1, day, day, D("-1.00"), booked),
+                (203, 99, 1, 1, day, day, D("10.00"), booked)]
+    # A re-sent copy counts once.
+    rentals.append(rentals[0])
+    table_root("renter", renters)
+    table_root("fleet_vehicle", [(1, "Corolla", "Toyota", "Sedan", D("30.00"), "Available")])
+    table_root("depot_staff", [(1, "Staff One", "Clerk", None, None)])
+    table_root("rental_contract", rentals)
+    got = [tuple(r) for r in sites.renter_fragment_sizes(spark, table_root.root).collect()]
+    assert got == [("North", 2, 1, 30), ("South", 2, 1, 1), (None, 2, 1, 1)]
