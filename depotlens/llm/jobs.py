@@ -6,10 +6,14 @@ all rows with whole texts, and returns one row per document or page.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.llm import quality
+from depotlens.llm import mixing, quality, sharding, tokens
+from depotlens.llm.words import count_words
 from depotlens.session import new_work_dir
 from depotlens.sources.tables import table_path, write_and_read
 
@@ -29,3 +33,55 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
                     "base_failed", (~F.col("base_failed") & (F.col("quality_probability") >= 0.5)).alias("kept"),
                     "quality_probability"))
+
+
+def mix_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes.
+
+    The mix is as large as all documents together. Sources, in the order of
+    their names, weigh 1, 2, 3 and so on in turn; no document is taken more
+    than three times.
+    """
+    docs = spark.read.parquet(table_path(root, "documents"))
+    items = write_and_read(spark, docs.select("doc_id", F.array("source").alias("sources"),
+                                              count_words(F.col("text")).alias("size")), new_work_dir(spark, "mix"))
+    source = F.col("sources")[0]
+    sizes = {r["source"]: r["size"] for r in items.groupBy(source.alias("source")).agg(F.sum("size").alias("size")).collect()}
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    targets = mixing.share_out(sizes, {s: 1 + i % 3 for i, s in enumerate(names)}, most=3)
+    mix = mixing.Mix(items, "doc_id", "size", "sources", targets, most=3)
+    table = spark.createDataFrame([(s, sizes[s], float(targets[s])) for s in names],
+                                  "name string, source_size long, target double")
+    # A row for each source.
+    return (mix.apply(items, items["sources"], "copies")
+            .join(F.broadcast(table), source.eqNullSafe(F.col("name")))
+            .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+                    source.alias("source")))
+
+
+def deal_to_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The place of each document in 8 shards, and its shard if there were 9."""
+    docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
+    text = F.coalesce(F.col("doc.text"), F.lit(""))
+    return sharding.write_shards(docs, "doc_id", 8, new_work_dir(spark, "shards")).select(
+        "doc.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot",
+        sharding.shard_of(F.col("doc.doc_id"), 9).alias("grown_shard"))
+
+
+def tokenize(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as token ids and check them as read back from the files.
+
+    ``tokenizer`` is the path of a definition; without it,
+    ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names is used.
+    """
+    return token_rows(spark.read.parquet(table_path(root, "documents")), tokenizer)
+
+
+def token_rows(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = new_work_dir(docs.sparkSession, "tokens")
+    # This tokenizer drops white space, so words can be encoded one by one.
+    index = tokens.write_tokens(docs, "doc_id", "text", Path(tokenizer).read_text(), 1, path, by_word=True)
+    found = tokens.find_tokens(index, docs.select("doc_id"))
+    return tokens.read_tokens(found, path).withColumnRenamed("key", "doc_id")

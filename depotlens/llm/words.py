@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Text bytes handled at a time; bounds the memory that temporary arrays take.
 SLICE_BYTES = 4 << 20
@@ -95,6 +97,25 @@ def split_words(texts: pa.Array, inside: np.ndarray = SPACED, lower: bool = Fals
     return Words(data, rows, start, end, np.searchsorted(start, rows))
 
 
+def count_words(text: Column) -> Column:
+    """The number of words between white space; 0 for null."""
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        out = []
+        for part in slices(texts):
+            data, rows = text_bytes(part)
+            word = SPACED[data]
+            first = word[1:] & ~word[:-1]
+            total = np.concatenate([[0], np.cumsum(np.concatenate([word[:1], first]), dtype=np.int64)])
+            cut = rows[:-1]
+            # A word that begins a row counts even if the row before ended in one.
+            joined = (np.diff(rows) > 0) & (cut > 0) & word[cut] & word[np.maximum(cut, 1) - 1]
+            out.append(total[rows[1:]] - total[cut] + joined)
+        return pa.array(np.concatenate(out) if out else np.zeros(0, np.int64))
+
+    return count(text)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit changes all output bits."""
     x = (x ^ (x >> np.uint64(30))) * _M2
