@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.llm import mixing, quality, sharding, tokens
+from depotlens.llm import decontamination, mixing, near_duplicates, quality, sharding, tokens
 from depotlens.llm.words import count_words
 from depotlens.session import new_work_dir
 from depotlens.sources.tables import table_path, write_and_read
@@ -35,6 +35,24 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
                     "quality_probability"))
 
 
+def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies of each document, of which the one with the smallest id is kept."""
+    docs = spark.read.parquet(table_path(root, "documents"))
+    found = near_duplicates.near_duplicates(docs, "doc_id", "text", n=5, percent=85)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))
+
+
+def find_benchmark_text(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document is text of the benchmark, and of which items."""
+    docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
+    benchmark = spark.read.parquet(table_path(root, "benchmark"))
+    found = decontamination.find_benchmark(docs, "text", benchmark, "item_id", "text", longest=13)
+    return found.select("doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+                        decontamination.is_contaminated(F.col("found")).alias("contaminated"))
+
+
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of all sources takes.
 
