@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.llm import decontamination, mixing, near_duplicates, quality, sharding, tokens
+from depotlens.llm import decontamination, extraction, importance, mixing, near_duplicates, quality, sharding, tokens, urls
 from depotlens.llm.words import count_words
 from depotlens.session import new_work_dir
 from depotlens.sources.tables import table_path, write_and_read
@@ -53,6 +53,63 @@ def find_benchmark_text(spark: SparkSession, root: str) -> DataFrame:
                         decontamination.is_contaminated(F.col("found")).alias("contaminated"))
 
 
+# Labelled documents that a classifier is fitted on at most.
+FIT_ROWS = 20_000
+
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
+             "com/de/": "block"}
+
+
+def select_by_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Weigh every document by how much it reads like labelled good text, and draw as many as are likely good.
+
+    Good are documents of quality 1 that aren't toxic. The models are fitted on
+    at most ``FIT_ROWS`` labelled documents; all documents are weighed.
+    """
+    docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(root, "labels")).where("doc_id is not null")
+    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS).select(
+        "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    sample = write_and_read(spark, sample, new_work_dir(spark, "labels"))
+    # At most FIT_ROWS ids.
+    ratios = importance.fit(docs.join(F.broadcast(sample), "doc_id"), "text", "good")
+    share = sample.agg(F.avg(F.col("good").cast("double"))).first()[0] or 0.0
+    model = spark.sparkContext.broadcast(ratios)
+    weighed = docs.select("doc_id", importance.weight(F.col("text"), model).alias("log_weight"))
+    weighed = write_and_read(spark, weighed.withColumn("noisy", F.col("log_weight") + importance.gumbel(F.col("doc_id"), 0)),
+                             new_work_dir(spark, "weights"))
+    kept = importance.largest(weighed, "noisy", round(share * weighed.count()))
+    return weighed.select("doc_id", "log_weight", kept.alias("kept"))
+
+
+def extract_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each page."""
+    pages = spark.read.parquet(table_path(root, "pages"))
+    return pages.select("page_id", "url", extraction.main_text(F.col("html")).alias("text")).select(
+        "*", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def judge_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is allowed: by the longest rule that fits, else by its host's labelled pages.
+
+    An address ends in the id of the document that the page shows, and the
+    page is bad if that document is labelled toxic or of low quality.
+    """
+    pages = spark.read.parquet(table_path(root, "pages")).select("page_id", "url")
+    labels = spark.read.parquet(table_path(root, "labels")).groupBy(F.col("doc_id").alias("shown")).agg(
+        F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")).alias("bad"))
+    host, path = urls.split_url(F.col("url"))
+    pages = pages.select("page_id", host.alias("host"), path.alias("path"))
+    shown = F.expr("try_cast(nullif(regexp_extract(path, '([0-9]+)[^0-9/]*/?$', 1), '') as bigint)")
+    pages = write_and_read(spark, pages.withColumn("shown", shown).join(labels, "shown", "left").drop("shown"),
+                           new_work_dir(spark, "addresses"))
+    judged = urls.reject_templates(pages, "host", "path", "bad")
+    ruled = urls.match_rule(F.col("page.host"), F.col("page.path"), URL_RULES)
+    return judged.withColumn("by", ruled).select(
+        "page.page_id", "page.host", "page.path", "by.rule",
+        F.coalesce("by.verdict", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"), "template")
+
+
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of all sources takes.
 
