@@ -75,7 +75,7 @@ def weight(text: Column, model: object) -> Column:
         out = []
         for part in slices(texts):
             bucket, row = _features(part)
-            out.append(np.bincount(row, model.value[bucket], len(part)))
+            out.append(np.bincount(row, model.value[bucket], len(part)).astype(float))
         return pa.array(np.concatenate(out) if out else np.zeros(0))
 
     return score(text)

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.llm import decontamination, extraction, importance, mixing, near_duplicates, quality, sharding, tokens, urls
+from depotlens.llm import decontamination, extraction, importance, mixing, near_duplicates, quality, sharding, suffix_tree, tokens, urls
 from depotlens.llm.words import count_words
 from depotlens.session import new_work_dir
 from depotlens.sources.tables import table_path, write_and_read
@@ -24,7 +24,12 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     Documents of fewer than 50 words, or with more than half of their words in
     repeated three-word windows, always go; the rules' vote decides on others.
     """
-    docs = spark.read.parquet(table_path(root, "documents"))
+    return quality_rows(spark.read.parquet(table_path(root, "documents")))
+
+
+def quality_rows(docs: DataFrame) -> DataFrame:
+    """The measures and the verdict for each row of ``docs``."""
+    spark = docs.sparkSession
     measured = write_and_read(spark, docs.select("doc_id", quality.measures(F.col("text")).alias("m")),
                               new_work_dir(spark, "quality"))
     failed = (F.col("m.n_words") < 50) | (100 * F.col("m.n_repeat_words") > 50 * F.col("m.n_words"))
@@ -110,6 +115,15 @@ def judge_urls(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("by.verdict", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"), "template")
 
 
+def score_texts(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is to a language model that learns from six documents in seven."""
+    docs = spark.read.parquet(table_path(root, "documents"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = suffix_tree.score(docs, "doc_id", "text", ~held_out)
+    return scored.select(F.col("id").alias("doc_id"), (~F.col("trained")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of all sources takes.
 
@@ -117,16 +131,11 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     their names, weigh 1, 2, 3 and so on in turn; no document is taken more
     than three times.
     """
-    docs = spark.read.parquet(table_path(root, "documents"))
-    items = write_and_read(spark, docs.select("doc_id", F.array("source").alias("sources"),
-                                              count_words(F.col("text")).alias("size")), new_work_dir(spark, "mix"))
+    mix, items = plan_mix(spark.read.parquet(table_path(root, "documents")))
     source = F.col("sources")[0]
-    sizes = {r["source"]: r["size"] for r in items.groupBy(source.alias("source")).agg(F.sum("size").alias("size")).collect()}
-    names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    targets = mixing.share_out(sizes, {s: 1 + i % 3 for i, s in enumerate(names)}, most=3)
-    mix = mixing.Mix(items, "doc_id", "size", "sources", targets, most=3)
-    table = spark.createDataFrame([(s, sizes[s], float(targets[s])) for s in names],
-                                  "name string, source_size long, target double")
+    sizes = items.groupBy(source.alias("name")).agg(F.sum("size").alias("source_size"))
+    targets = spark.createDataFrame([(s, float(t)) for s, t in mix.targets.items()], "target_of string, target double")
+    table = sizes.join(targets, F.col("name").eqNullSafe(F.col("target_of")))
     # A row for each source.
     return (mix.apply(items, items["sources"], "copies")
             .join(F.broadcast(table), source.eqNullSafe(F.col("name")))
@@ -134,6 +143,17 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
                     source.alias("source")))
 
 
+def plan_mix(docs: DataFrame) -> tuple[mixing.Mix, DataFrame]:
+    """Decide how often to take each document; also the stored sizes and sources of the documents."""
+    spark = docs.sparkSession
+    items = write_and_read(spark, docs.select("doc_id", F.array("source").alias("sources"),
+                                              count_words(F.col("text")).alias("size")), new_work_dir(spark, "mix"))
+    sums = items.groupBy(F.col("sources")[0].alias("source")).agg(F.sum("size").alias("size")).collect()
+    sizes = {r["source"]: r["size"] for r in sorted(sums, key=lambda r: (r["source"] is None, r["source"] or ""))}
+    targets = mixing.share_out(sizes, {s: 1 + i % 3 for i, s in enumerate(sizes)}, most=3)
+    return mixing.Mix(items, "doc_id", "size", "sources", targets, most=3), items
+
+
 def deal_to_shards(spark: SparkSession, root: str) -> DataFrame:
     """The place of each document in 8 shards, and its shard if there were 9."""
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")

@@ -140,7 +140,7 @@ class Mix:
 
     def __init__(self, items: DataFrame, key: str, size: str, sources: str, targets: dict, most: int = 3,
                  seed: int = 0):
-        self.key, self.seed = key, seed
+        self.key, self.seed, self.targets = key, seed, targets
         self.spark = items.sparkSession
         items = items.select(F.col(key), F.col(size).alias("size"), pattern_of(F.col(sources)).alias("pattern"),
                              F.col(sources).alias("sources"))
