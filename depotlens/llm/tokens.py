@@ -12,6 +12,7 @@ S3, GCS). Only the files of tasks that succeeded are listed in the index.
 
 from __future__ import annotations
 
+import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -25,11 +26,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotlens.llm.words import SPACED, hash_words, mix, slices, split_words
+from depotlens.llm.words import SPACED, Words, hash_words, mix, slices, split_words
 from depotlens.sources.tables import write_and_read
 
 KEYS_PER_BUCKET = 50_000
 READ_BYTES = 8 << 20
+# Different words whose ids a process remembers; about 40 bytes each.
+MEMORY = 600_000
 
 _ENTRY = "key_hash long, fingerprint int, part int, file string, at long, n_tokens long"
 _BUCKET = ("bucket long, sizes array<long>, bits binary, fingerprints binary, files array<string>, parts array<int>, "
@@ -43,11 +46,47 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
                                   if path.startswith(("s3a:", "file:/")) and "file://" not in path else path)
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
+class _Encoder:
+    """A tokenizer that remembers the ids of the words it has met, up to ``MEMORY`` of them."""
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        # A task has one core; threads for single words cost more than they do.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.at, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return _flat(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def places(self, hashes: np.ndarray, words: Words, first: np.ndarray) -> np.ndarray:
+        """Where the ids of different words are remembered; ``hashes`` are sorted, and ``first`` is where each word occurs."""
+        if len(self.hashes) > MEMORY:
+            self._forget()
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = at < len(self.hashes)
+        new[inside] = self.hashes[at[inside]] != hashes[inside]
+        if new.any():
+            raw = words.data.tobytes()
+            start, end = words.start[first[new]].tolist(), words.end[first[new]].tolist()
+            ids, sizes = self.encode([raw[a:b].decode() for a, b in zip(start, end)])
+            self.hashes = np.insert(self.hashes, at[new], hashes[new])
+            self.at = np.insert(self.at, at[new], len(self.ids) + np.cumsum(sizes) - sizes)
+            self.sizes = np.insert(self.sizes, at[new], sizes)
+            self.ids = np.concatenate([self.ids, ids])
+            at = np.searchsorted(self.hashes, hashes)
+        return at
+
 
-    return Tokenizer.from_str(definition)
+@lru_cache(maxsize=2)
+def _encoder(definition: str) -> _Encoder:
+    return _Encoder(definition)
 
 
 def _flat(encoded: list) -> tuple[np.ndarray, np.ndarray]:
@@ -62,25 +101,18 @@ def encode(texts: pa.Array, definition: str, end: int, by_word: bool) -> tuple[n
     With ``by_word`` each different word is encoded once. That gives the same
     ids if the tokenizer drops white space and never joins words across it.
     """
-    tokenizer = _tokenizer(definition)
+    encoder = _encoder(definition)
     if not by_word:
-        ids, sizes = _flat(tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False))
+        ids, sizes = encoder.encode(texts.fill_null("").to_pylist())
         return np.insert(ids, np.cumsum(sizes), end).astype(np.uint32), sizes + 1
     words = split_words(texts, SPACED)
-    _, first, which = np.unique(hash_words(words), return_index=True, return_inverse=True)
-    raw = words.data.tobytes()
-    distinct = [raw[a:b].decode() for a, b in zip(words.start[first].tolist(), words.end[first].tolist())]
-    ids, sizes = _flat(tokenizer.encode_batch_fast(distinct, add_special_tokens=False))
-    # The end of a row is one more word, behind the row's own.
-    at = np.append(np.cumsum(sizes) - sizes, len(ids))
-    sizes, ids = np.append(sizes, 1), np.append(ids, np.uint32(end))
-    stream = np.insert(which, words.first[1:], len(first))
-    count = sizes[stream]
-    before = np.cumsum(count) - count
-    out = ids[np.repeat(at[stream] - before, count) + np.arange(int(count.sum()))]
-    edges = words.first + np.arange(len(words.first))
-    total = np.append(before, len(out))
-    return out, np.diff(total[edges])
+    hashes, first, which = np.unique(hash_words(words), return_index=True, return_inverse=True)
+    place = encoder.places(hashes, words, first)[which]
+    count, begin = encoder.sizes[place], encoder.at[place]
+    before = np.concatenate([[0], np.cumsum(count)])
+    ids = encoder.ids[np.repeat(begin - before[:-1], count) + np.arange(before[-1])]
+    edges = before[words.first]
+    return np.insert(ids, edges[1:], np.uint32(end)), np.diff(edges) + 1
 
 
 def write_tokens(docs: DataFrame, key: str, text: str, tokenizer: str, end: int, path: str,
@@ -93,7 +125,7 @@ def write_tokens(docs: DataFrame, key: str, text: str, tokenizer: str, end: int,
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(tokenizer)
-    largest = max(end, _tokenizer(tokenizer).get_vocab_size() - 1)
+    largest = max(end, _encoder(tokenizer).tokenizer.get_vocab_size() - 1)
     kind = "<u2" if largest < 1 << 16 else "<u4"
     folder = f"{path}/ids"
 
