@@ -167,7 +167,8 @@ def find_links(docs: DataFrame, key: str, text: str, n: int, percent: int) -> tu
     single = rows.join(classes.select("class_key", F.col("first").alias("id")), ["class_key", "id"], "left_semi")
     bands = single.select("id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    agree = bands.join(shared.select("band", "least"), "band").where("id > least").select("id", "least")
+    # Both grow with the corpus, so neither is ever sent to all tasks.
+    agree = bands.join(shared.select("band", "least").hint("merge"), "band").where("id > least").select("id", "least")
     families = write_and_read(spark, connected_components(agree, "id", "least"), new_work_dir(spark, "families"))
 
     near = single.select("id", "n_shingles", "signature").join(families, F.col("id") == F.col("node")).select(
@@ -191,7 +192,7 @@ def find_links(docs: DataFrame, key: str, text: str, n: int, percent: int) -> tu
                 at += len(part)
 
     needed = docs.select(docs[key].alias("set_id"), docs[text].alias("text")).join(
-        near.select(F.col("id").alias("set_id")), "set_id", "left_semi")
+        near.select(F.col("id").alias("set_id")).hint("merge"), "set_id", "left_semi")
     full = needed.mapInArrow(sets, "set_id long, grams binary").where("length(grams) > 0")
 
     def compare(table: pa.Table) -> pa.Table:
