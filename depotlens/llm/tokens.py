@@ -32,7 +32,9 @@ from depotlens.sources.tables import write_and_read
 KEYS_PER_BUCKET = 50_000
 READ_BYTES = 8 << 20
 # Different words whose ids a process remembers; about 40 bytes each.
-MEMORY = 600_000
+MEMORY = 1_000_000
+# Words encoded in one text.
+JOINED = 500
 
 _ENTRY = "key_hash long, fingerprint int, part int, file string, at long, n_tokens long"
 _BUCKET = ("bucket long, sizes array<long>, bits binary, fingerprints binary, files array<string>, parts array<int>, "
@@ -55,6 +57,8 @@ class _Encoder:
         # A task has one core; threads for single words cost more than they do.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        special = [(t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
+        self.mark = special[0] if special else None
         self._forget()
 
     def _forget(self) -> None:
@@ -64,6 +68,18 @@ class _Encoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return _flat(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same as ``encode``, but many words go in one text, parted by a special token, which is faster."""
+        if self.mark is None:
+            return self.encode(words)
+        text, mark = self.mark
+        joined = [text.join(words[k:k + JOINED]) + text for k in range(0, len(words), JOINED)]
+        ids, _ = self.encode(joined)
+        ends = np.flatnonzero(ids == mark)
+        if len(ends) != len(words):  # a word has the token itself
+            return self.encode(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
     def places(self, hashes: np.ndarray, words: Words, first: np.ndarray) -> np.ndarray:
         """Where the ids of different words are remembered; ``hashes`` are sorted, and ``first`` is where each word occurs."""
         if len(self.hashes) > MEMORY:
@@ -75,7 +91,7 @@ class _Encoder:
         if new.any():
             raw = words.data.tobytes()
             start, end = words.start[first[new]].tolist(), words.end[first[new]].tolist()
-            ids, sizes = self.encode([raw[a:b].decode() for a, b in zip(start, end)])
+            ids, sizes = self.encode_words([raw[a:b].decode() for a, b in zip(start, end)])
             self.hashes = np.insert(self.hashes, at[new], hashes[new])
             self.at = np.insert(self.at, at[new], len(self.ids) + np.cumsum(sizes) - sizes)
             self.sizes = np.insert(self.sizes, at[new], sizes)
