@@ -20,21 +20,15 @@ from pyspark.sql import functions as F
 _B = "_ord_bucket"
 
 
-def default_buckets(df: DataFrame) -> int:
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(8, min(parts * 4, 4096))
-
-
 def _with_bucket(df: DataFrame, order_col: str, n_buckets: int | None) -> DataFrame:
     """Materialise ``df`` once (a reliable checkpoint in the shared folder,
-    since it is read three times) and add its order-range bucket."""
-    n = n_buckets or default_buckets(df)
-    df = df.checkpoint(eager=True)
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
-    if lo is None:
-        return df.withColumn(_B, F.lit(0))
-    width = max(1, -(-(int(hi) - int(lo) + 1) // n))
-    return df.withColumn(_B, F.floor((F.col(order_col) - F.lit(int(lo))) / F.lit(width)).cast("long"))
+    since it is read three times) and add its order-range bucket.
+
+    Spark samples the order column to cut it into ranges of about equal row
+    counts, so outlying values don't leave all others in one range.
+    """
+    n = n_buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartitionByRange(n, order_col).withColumn(_B, F.spark_partition_id().cast("long")).checkpoint(eager=True)
 
 
 def _key_window(keys: list[str]):

@@ -24,7 +24,8 @@ from depotlens.operators.changes import (
 from depotlens.operators.ordered import running_aggregate
 from depotlens.operators.sites import conflicting, merge_increments
 from depotlens.operators.status import final_status, flag_in_service, status_writes
-from depotlens.plans.common import DEFAULT_AUDIT_TIME, DEFAULT_DAY, out_folder
+from depotlens.plans.common import DEFAULT_AUDIT_TIME, DEFAULT_DAY, free_path, out_folder
+from depotlens.session import new_work_dir
 from depotlens.sources.schemas import IMAGE_FIELDS, MONEY
 from depotlens.sources.tables import read_table, write_and_read, write_table
 
@@ -52,28 +53,34 @@ def _id_frame(spark: SparkSession, ids, col: str) -> DataFrame | None:
 def rental_table_after_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the change log into the rental table and store its next version.
 
-    Versions are written to ``<out>/versions/v=<n>`` and a progress table
+    Versions are written below ``<out>/versions`` and a progress table
     records the last applied seq, so a rerun against the same ``out_dir``
     starts from the latest version and applies only newer changes. No
-    version is ever written over a path the job reads.
+    version is ever written over a path the job reads, and one that a stopped
+    run left without progress is passed over. A rental that is deleted and
+    inserted again keeps its stored ``booked_at``.
     """
     out = out_folder(spark, "rental_table_after_changes", out_dir)
     changes = _changes(spark, root)
     try:
         progress = spark.read.parquet(f"{out}/progress")
-        version, last_seq = progress.agg(F.max("version"), F.max("last_seq")).first()
+        version, done, last_seq = progress.agg(F.max_by("path", "version"), F.max("version"), F.max("last_seq")).first()
     except AnalysisException:
-        version, last_seq = None, None
+        version, done, last_seq = None, None, None
     if version is None:
         base = _stored_rentals(spark, root)
-        version = 0
     else:
-        base = spark.read.parquet(f"{out}/versions/v={version}")
+        base = spark.read.parquet(version)
         changes = changes.where(F.col("seq") > F.lit(last_seq))
     nxt = apply_change_log(base, changes)
-    stored = write_and_read(spark, nxt, f"{out}/versions/v={version + 1}")
+    if version is not None:
+        booked = _stored_rentals(spark, root).select("rental_id", F.col("booked_at").alias("_booked"))
+        nxt = nxt.join(booked, "rental_id", "left").withColumn("booked_at", F.coalesce("booked_at", "_booked")).select(*nxt.columns)
+    path = free_path(spark, f"{out}/versions/rentals")
+    stored = write_and_read(spark, nxt, path)
     applied = changes.agg(F.max("seq").alias("last_seq")).select(
-        F.lit(version + 1).alias("version"), F.coalesce("last_seq", F.lit(last_seq).cast("long")).alias("last_seq"))
+        F.lit(path).alias("path"), F.lit((done or 0) + 1).alias("version"),
+        F.coalesce("last_seq", F.lit(last_seq).cast("long")).alias("last_seq"))
     write_table(applied, f"{out}/progress", mode="append")
     return stored
 
@@ -165,8 +172,8 @@ def append_logged_rentals(spark: SparkSession, root: str, last_id: int | None =
 
     Omitted columns take defaults (booked_at = ``as_of``); explicit NULLs in
     the after image stay NULL. The target starts as a copy of the stored
-    table; rows whose new id is already there are skipped, so a rerun with
-    the same ``last_id`` appends nothing new.
+    table. A rerun with the same ``last_id`` appends nothing new; an id that
+    another rental already has is an error, and nothing is appended.
     """
     out = out_folder(spark, "append_logged_rentals", out_dir)
     start = (F.lit(last_id) if last_id is not None
@@ -176,15 +183,19 @@ def append_logged_rentals(spark: SparkSession, root: str, last_id: int | None =
     rows = (number_inserts(inserts, start, "rental_id")
             .select("rental_id", *[F.col(f"after.{f}").alias(f) for f in IMAGE_FIELDS],
                     F.lit(as_of).cast("timestamp_ntz").alias("booked_at")))
-    rows = write_and_read(spark, rows, f"{out}/_staged")
+    rows = write_and_read(spark, rows, new_work_dir(spark, "staged"))
     target = f"{out}/rental_contract"
     try:
         existing = spark.read.parquet(target)
     except AnalysisException:
         write_table(read_table(spark, root, "rental_contract"), target)
         existing = spark.read.parquet(target)
+    old = existing.select("rental_id", F.struct(*rows.columns).alias("_old"))
+    taken = rows.withColumn("_new", F.struct(*rows.columns)).join(old, "rental_id").where("not (_new <=> _old)")
+    if clash := taken.select("rental_id").first():
+        raise ValueError(f"rental id {clash[0]} is taken by another rental; last_id is too low")
     fresh = write_and_read(spark, rows.join(existing.select("rental_id"), "rental_id", "left_anti")
-                           .select(*rows.columns), f"{out}/_fresh", mode="overwrite")
+                           .select(*rows.columns), new_work_dir(spark, "fresh"))
     write_table(fresh, target, mode="append")
     return rows
 

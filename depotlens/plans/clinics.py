@@ -87,10 +87,9 @@ def patients_near_clinic(spark: SparkSession, root: str, target_class: str = "co
     patients = ontology_rollup(spark, root, target_class, "hasDiagnosis", out_dir=out_dir)
     near = within_radius(_points(spark, root), origin_lon, origin_lat, radius_km).select("clinic_id", "distance_km")
     t = read_table(spark, root, "knowledge_triple")
-    treated = (t.where((F.col("predicate") == "treatedAt") & F.col("object").rlike(r"^clinic:[0-9]+$"))
-               .select("subject", F.expr("try_cast(substr(object, 8) AS BIGINT)").alias("clinic_id"))
-               .where(F.col("clinic_id").isNotNull()).distinct())
-    return (treated.join(patients, "subject", "left_semi").join(near, "clinic_id")
+    treated = t.where(F.col("predicate") == "treatedAt").select("subject", "object").distinct()
+    return (treated.join(patients, "subject", "left_semi")
+            .join(near, F.col("object") == F.concat(F.lit("clinic:"), F.col("clinic_id")))
             .select("subject", "clinic_id", "distance_km"))
 
 

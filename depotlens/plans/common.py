@@ -23,6 +23,16 @@ def out_folder(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else new_work_dir(spark, job)
 
 
+def free_path(spark: SparkSession, path: str) -> str:
+    """``path``, or the first of ``path_2``, ``path_3`` ... that doesn't exist, so that a rerun keeps earlier results."""
+    jvm = spark.sparkContext._jvm
+    conf, number, at = spark.sparkContext._jsc.hadoopConfiguration(), 1, path
+    while (p := jvm.org.apache.hadoop.fs.Path(at)).getFileSystem(conf).exists(p):
+        number += 1
+        at = f"{path}_{number}"
+    return at
+
+
 def accepted_rentals_at(spark: SparkSession, root: str) -> DataFrame:
     return accepted_rentals(read_table(spark, root, "rental_contract"),
                             read_table(spark, root, "renter"),

@@ -36,6 +36,7 @@ def vehicle_utilization(spark: SparkSession, root: str, out_dir: str | None = No
     The window is one row, attached as a scalar subquery (no join). The
     percentage is computed in integers, so rounding is exact; a value of 1000
     or more is an error, as the two-decimal percentage type cannot hold it.
+    Idle vehicles have 0; without any accepted rental the share is NULL.
     The report is written, and the stored copy is returned in vehicle order.
     """
     acc = accepted_rentals_at(spark, root)
@@ -44,8 +45,8 @@ def vehicle_utilization(spark: SparkSession, root: str, out_dir: str | None = No
     days = acc.groupBy("vehicle_id").agg(F.sum(inclusive_days("start_date", "end_date")).alias("_days"))
     rented = F.coalesce(F.col("_days"), F.lit(0)).cast("long")
     # Hundredths of a percent, rounded half up in integer arithmetic.
-    hundredths = F.expr("(_days * 20000 + _w) div (2 * _w)")
-    pct = (F.when(F.col("_days").isNull(), F.lit(None))
+    hundredths = F.expr("(coalesce(_days, 0) * 20000 + _w) div (2 * _w)")
+    pct = (F.when(F.col("_w").isNull(), F.lit(None))
             .when(hundredths >= 100000,
                   F.raise_error(F.lit("utilization_pct of 1000 or more does not fit decimal(5,2)")))
             .otherwise((hundredths.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast("decimal(5,2)")))
@@ -67,8 +68,8 @@ days AS (
 )
 SELECT v.vehicle_id, v.make || ' ' || v.model AS label, v.vehicle_type,
        CAST(coalesce(d.d, 0) AS BIGINT) AS rented_days,
-       CASE WHEN d.d IS NULL THEN NULL
-            ELSE CAST(CAST((d.d * 20000 + win.w) // (2 * win.w) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(5,2))
+       CASE WHEN win.w IS NULL THEN NULL
+            ELSE CAST(CAST((coalesce(d.d, 0) * 20000 + win.w) // (2 * win.w) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(5,2))
        END AS utilization_pct
 FROM fleet_vehicle v LEFT JOIN days d ON v.vehicle_id = d.vehicle_id CROSS JOIN win
 ORDER BY v.vehicle_id

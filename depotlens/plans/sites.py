@@ -27,10 +27,10 @@ def fragment_renters(spark: SparkSession, root: str, regions: list[str] | None =
     out = out_folder(spark, "fragment_renters", out_dir)
     renter = read_table(spark, root, "renter")
     labelled = label_fragments(renter, [(r, fold_key("region") == F.lit(r.strip().upper())) for r in regions])
-    labelled = labelled.select("renter_id", "full_name", "region", "fragment")
     labelled.write.mode("errorifexists").partitionBy("fragment").parquet(f"{out}/renter_fragments")
     schema = T.StructType([f for f in labelled.schema.fields])
-    return spark.read.schema(schema).parquet(f"{out}/renter_fragments").select(*labelled.columns)
+    return spark.read.schema(schema).parquet(f"{out}/renter_fragments").select(
+        "renter_id", "full_name", "region", "fragment")
 
 
 FRAGMENT_RENTERS_SQL = """
@@ -124,8 +124,8 @@ def paired_load(spark: SparkSession, root: str, out_dir: str | None = None) -> D
           & F.col("_r").isNotNull() & F.col("_v").isNotNull() & F.col("_s").isNotNull())
     verdicts = write_and_read(spark, paired_verdicts(flagged, pay, ok, F.col("amount") >= 0), f"{out}/verdicts")
     accepted = verdicts.where("accepted").select("rental_id")
-    write_table(rental.join(accepted, "rental_id", "left_semi"), f"{out}/rental_contract")
-    write_table(pay.join(accepted, "rental_id", "left_semi"), f"{out}/rental_payment")
+    write_table(rental.join(accepted, "rental_id", "left_semi").select(*rental.columns), f"{out}/rental_contract")
+    write_table(pay.join(accepted, "rental_id", "left_semi").select(*pay.columns), f"{out}/rental_payment")
     return verdicts
 
 

@@ -257,42 +257,42 @@ def stream_rental_ingest(spark: SparkSession, root: str, out_dir: str | None = N
 
 # ---------------------------------------------------------------- daily payments
 
-LATE_PAYMENT_LIMIT = "400 days"
-
-
 def stream_daily_payments(spark: SparkSession, root: str, out_dir: str | None = None,
                           source_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Payment count and sum per site and payment day, kept current as payments
-    arrive, late ones included.
+    arrive, however late.
 
-    The stream drops re-delivered identical rows and groups by one-day
-    event-time windows of paid_at. A 400-day watermark bounds the state:
-    rows up to 400 days behind the newest payment seen still update their
-    day. Updated days are merged into the result table each batch.
+    Each batch keeps only payments that no earlier batch had, looking them up
+    in the stored months it touches, and stores its own sums. Summed up, these
+    equal the same aggregate over the whole table, whatever the batches.
     """
     out = out_folder(spark, "stream_daily_payments", out_dir)
-    result_path = f"{out}/state/daily"
-    pay = stream_source(spark, root, "rental_payment", source_dir, max_files)
-    cols = pay.columns
-    events = (pay.withColumn("_event", F.col("paid_at").cast("timestamp"))
-              .withWatermark("_event", LATE_PAYMENT_LIMIT)
-              .dropDuplicates([*cols, "_event"]))
-    daily = (events.groupBy("site", F.window("_event", "1 day").alias("_day"))
-             .agg(F.count(F.lit(1)).alias("payment_count"),
-                  F.sum("amount").cast(MONEY_SUM).alias("total_amount"))
-             .select("site", F.to_date(F.col("_day.start")).alias("pay_date"), "payment_count", "total_amount"))
+    sums_path, seen_path = f"{out}/state/daily", f"{out}/state/seen"
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        prev = _latest(s, result_path, before=epoch)
-        merged = batch if prev is None else prev.join(batch, ["site", "pay_date"], "left_anti").unionByName(batch)
-        _put(merged, result_path, epoch)
+        rows = (batch.dropDuplicates(["payment_id"])
+                .select("payment_id", "site", "amount", F.to_date("paid_at").alias("pay_date"),
+                        F.date_format("paid_at", "yyyyMM").cast("int").alias("month")))
+        months = [r[0] for r in rows.select("month").distinct().collect()]  # one value for each calendar month
+        try:
+            seen = s.read.parquet(seen_path).where((F.col("epoch") < epoch) & F.col("month").isin(months))
+            rows = rows.join(seen.select("payment_id"), "payment_id", "left_anti")
+        except AnalysisException:
+            pass  # the first batch
+        rows.select("payment_id", "month").repartition("month").write.mode("overwrite").partitionBy("month").parquet(
+            f"{seen_path}/epoch={epoch}")
+        _put(rows.groupBy("site", "pay_date").agg(F.count(F.lit(1)).alias("payment_count"),
+                                                  F.sum("amount").cast(MONEY_SUM).alias("total_amount")), sums_path, epoch)
 
-    _run(daily.writeStream.outputMode("update").foreachBatch(per_batch), f"{out}/_checkpoint")
-    latest = _latest(spark, result_path)
-    if latest is None:
+    pay = stream_source(spark, root, "rental_payment", source_dir, max_files)
+    _run(pay.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")
+    try:
+        sums = spark.read.parquet(sums_path)
+    except AnalysisException:
         return spark.createDataFrame([], "site string, pay_date date, payment_count long, total_amount decimal(22,2)")
-    return latest
+    return sums.groupBy("site", "pay_date").agg(F.sum("payment_count").alias("payment_count"),
+                                                F.sum("total_amount").cast(MONEY_SUM).alias("total_amount"))
 
 
 STREAM_DAILY_PAYMENTS_SQL = """

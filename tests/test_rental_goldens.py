@@ -34,7 +34,7 @@ def test_utilization_edges(spark, table_root):
                           spark.read.parquet(f"{table_root.root}/fleet_vehicle.parquet").schema) \
         .write.mode("append").parquet(f"{table_root.root}/fleet_vehicle.parquet")
     rows = {r.vehicle_id: r for r in reports.vehicle_utilization(spark, table_root.root).collect()}
-    assert rows[6].rented_days == 0 and rows[6].utilization_pct is None and rows[6].label is None
+    assert rows[6].rented_days == 0 and rows[6].utilization_pct == D("0.00") and rows[6].label is None
 
 
 def test_revenue_and_financials(spark, seed_root):
