@@ -93,7 +93,7 @@ def route(patterns: dict[str, tuple[int, list]], quotas: dict, most: int) -> dic
 @dataclass
 class Cell:
     """Documents of one pattern that serve one source: all get ``copies``, those drawn below ``low``
-    or listed in ``chosen`` one more."""
+    one more, and those in ``chosen`` as many as they are listed."""
 
     pattern: str
     source: object
@@ -114,16 +114,18 @@ def _draw(key: Column, seed: int, salt: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed} {salt}"), key), 64 - DRAW_BITS)
 
 
-def _fill(rows: list[tuple[int, int]], wanted: int) -> tuple[int, ...]:
-    """Go through (draw, size) in order, take what still fits, and one more if that comes nearer."""
-    chosen, left = [], wanted
-    rows = sorted(rows)
-    for draw, size in rows:
-        if 0 < size <= left:
-            chosen.append(draw)
-            left -= size
-    taken = set(chosen)
-    size, draw = min(((size, draw) for draw, size in rows if size and draw not in taken), default=(0, 0))
+def _fill(rows: list[tuple[int, int]], wanted: int, most: int) -> tuple[int, ...]:
+    """Go through (draw, size) in order and take what still fits, up to ``most`` times if the rest is too large.
+
+    At last one more is taken if that comes nearer.
+    """
+    chosen, left, rows = [], wanted, sorted(rows)
+    for _ in range(most):
+        taken = [(draw, size) for draw, size in rows if 0 < size <= left and (left := left - size) >= 0]
+        chosen.extend(draw for draw, _ in taken)
+        if not taken:
+            break
+    size, draw = min(((size, draw) for draw, size in rows if size and chosen.count(draw) < most), default=(0, 0))
     return (*chosen, draw) if size and size - left < left else tuple(chosen)
 
 
@@ -205,7 +207,7 @@ class Mix:
             for r in rows.collect():
                 tails[r["i"]].append((r["cell_draw"], r["size"]))
         for i, rows in tails.items():
-            self.cells[i].chosen = _fill(rows, self.cells[i].wanted)
+            self.cells[i].chosen = _fill(rows, self.cells[i].wanted, most - self.cells[i].copies)
 
     def _within(self, items: DataFrame, cells: set[int]) -> DataFrame:
         docs = self._cells(items, items["pattern"], list(enumerate(self.cells)))
@@ -217,6 +219,9 @@ class Mix:
         columns = [docs[c] for c in docs.columns]
         own = docs.select(docs[self.key], F.struct(*columns).alias("cell_doc"), pattern_of(sources).alias("own_pattern"))
         placed = self._cells(own, own["own_pattern"], list(enumerate(self.cells)))
-        more = (F.col("cell_draw") < F.col("cell.low")) | F.array_contains("cell.chosen", F.col("cell_draw"))
-        taken = F.coalesce(F.col("cell.copies") + more.cast("int"), F.lit(0))
+        # Only documents at the edge are looked up in the list.
+        listed = F.when(F.expr("shiftright(cell_draw - cell.low, cell.bits)") == 0,
+                        F.expr("size(filter(cell.chosen, c -> c = cell_draw))")).otherwise(0)
+        more = F.when(F.col("cell_draw") < F.col("cell.low"), 1).otherwise(listed)
+        taken = F.coalesce(F.col("cell.copies") + more, F.lit(0))
         return placed.select(*[F.col("cell_doc")[c].alias(c) for c in docs.columns], taken.alias(copies))
