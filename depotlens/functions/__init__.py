@@ -3,7 +3,7 @@ they stay inside whole-stage code generation."""
 
 from depotlens.functions.dates import active_on, inclusive_days
 from depotlens.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
-from depotlens.functions.text import fold_key, null_if_empty, status_is
+from depotlens.functions.text import fold_key, null_if_empty
 
 __all__ = [
     "EARTH_RADIUS_KM",
@@ -12,6 +12,5 @@ __all__ = [
     "haversine_km",
     "inclusive_days",
     "null_if_empty",
-    "status_is",
     "unit_vector",
 ]

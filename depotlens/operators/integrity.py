@@ -109,12 +109,6 @@ def clashing_rows(df: DataFrame, col: str) -> DataFrame:
     return df.join(clashes, col, "left_semi")
 
 
-def orphans(child: DataFrame, col: str, parent_keys: DataFrame) -> DataFrame:
-    """Child rows whose non-NULL ``col`` is absent from ``parent_keys``' only column."""
-    pk = parent_keys.select(F.col(parent_keys.columns[0]).alias(col))
-    return child.where(F.col(col).isNotNull()).join(pk, col, "left_anti")
-
-
 def accepted_rentals(rental: DataFrame, renter: DataFrame, vehicle: DataFrame,
                      staff: DataFrame) -> DataFrame:
     """Distinct rentals with a non-negative cost, ordered dates and existing

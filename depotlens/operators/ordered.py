@@ -7,8 +7,8 @@ the scan runs inside each (key, bucket) in parallel, a small per-bucket
 summary is scanned per key (at most ``n_buckets`` rows per key), and the two
 are joined back. A key holding a third of all rows is spread over all buckets.
 
-The order column must be an integer that is unique within each key, and key
-columns must not be NULL. The input is checkpointed to
+The order column may have any sortable type, a struct too, but must be unique
+within each key, and key columns must not be NULL. The input is checkpointed to
 ``spark.checkpoint.dir`` once, because the scan reads it three times.
 """
 
@@ -35,6 +35,29 @@ def _key_window(keys: list[str]):
     return Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
 
 
+def _running(df: DataFrame, keys: list[str], order_col: str, values: dict[str, str], how: str,
+             inclusive: bool, n_buckets: int | None) -> DataFrame:
+    """Add each output column of ``values`` as the running aggregate of the column it maps to."""
+    agg = {"sum": F.sum, "max": F.max}[how]
+    d = _with_bucket(df, order_col, n_buckets)
+    upto = Window.currentRow if inclusive else -1
+    local_w = (Window.partitionBy(*keys, _B).orderBy(order_col)
+               .rowsBetween(Window.unboundedPreceding, upto))
+    prev_w = _key_window(keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    local, prev = {}, []
+    for out, value in values.items():
+        local[f"_ord_local_{out}"] = agg(value).over(local_w)
+        prev.append(agg(f"_ord_total_{out}").over(prev_w).alias(f"_ord_prev_{out}"))
+    per_bucket = d.groupBy(*keys, _B).agg(*[agg(v).alias(f"_ord_total_{o}") for o, v in values.items()])
+    joined = d.withColumns(local).join(per_bucket.select(*keys, _B, *prev), [*keys, _B])
+    combined = {}
+    for out in values:
+        before, here = F.col(f"_ord_prev_{out}"), F.col(f"_ord_local_{out}")
+        combined[out] = (F.coalesce(before, F.lit(0)) + F.coalesce(here, F.lit(0)) if how == "sum"
+                         else F.greatest(before, here))
+    return joined.withColumns(combined).drop(_B, *local, *[f"_ord_prev_{o}" for o in values])
+
+
 def running_aggregate(df: DataFrame, keys: list[str], order_col: str, value_col: str,
                       out_col: str, how: str = "sum", inclusive: bool = True,
                       n_buckets: int | None = None) -> DataFrame:
@@ -43,21 +66,14 @@ def running_aggregate(df: DataFrame, keys: list[str], order_col: str, value_col:
 
     Rows with no earlier value get NULL for an exclusive max and 0 for a sum.
     """
-    agg = {"sum": F.sum, "max": F.max}[how]
-    d = _with_bucket(df, order_col, n_buckets)
-    upto = Window.currentRow if inclusive else -1
-    local_w = (Window.partitionBy(*keys, _B).orderBy(order_col)
-               .rowsBetween(Window.unboundedPreceding, upto))
-    d = d.withColumn("_ord_local", agg(value_col).over(local_w))
-    per_bucket = d.groupBy(*keys, _B).agg(agg(value_col).alias("_ord_total"))
-    prev_w = _key_window(keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.withColumn("_ord_prev", agg("_ord_total").over(prev_w)).drop("_ord_total")
-    joined = d.join(offsets, [*keys, _B])
-    if how == "sum":
-        combined = F.coalesce(F.col("_ord_prev"), F.lit(0)) + F.coalesce(F.col("_ord_local"), F.lit(0))
-    else:
-        combined = F.greatest(F.col("_ord_prev"), F.col("_ord_local"))
-    return joined.withColumn(out_col, combined).drop(_B, "_ord_local", "_ord_prev")
+    return _running(df, keys, order_col, {out_col: value_col}, how, inclusive, n_buckets)
+
+
+def running_sums(df: DataFrame, keys: list[str], order_col: str, sums: dict[str, str],
+                 n_buckets: int | None = None) -> DataFrame:
+    """Add several running sums in one scan: ``sums`` maps each new column to the
+    column it sums per key in ``order_col`` order, the current row included."""
+    return _running(df, keys, order_col, sums, "sum", True, n_buckets)
 
 
 def previous_value(df: DataFrame, keys: list[str], order_col: str, value: Column,

@@ -50,34 +50,36 @@ def nearest(points: DataFrame, origin_lon: float, origin_lat: float, k: int,
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def _cells(df: DataFrame, side: float) -> DataFrame:
+def _side(points: DataFrame, id_col: str, name: str) -> DataFrame:
+    """The id and place of each measurable point, with columns that start with ``name``."""
+    known = located(points).where(~F.isnan("lon") & ~F.isnan("lat"))
     x, y, z = unit_vector("lon", "lat")
-    return df.select("*", F.floor(x / side).alias("_cx"), F.floor(y / side).alias("_cy"),
-                     F.floor(z / side).alias("_cz"))
+    return known.select(F.col(id_col).alias(f"{name}_id"), F.col("lon").alias(f"{name}_lon"),
+                        F.col("lat").alias(f"{name}_lat"), x.alias("_x"), y.alias("_y"), z.alias("_z"))
 
 
-def pairs_within(points: DataFrame, km: float, id_col: str = "id") -> DataFrame:
-    """All pairs (a < b) of located points at most ``km`` apart, with distance.
+def near_pairs(left: DataFrame, left_id: str, right: DataFrame, right_id: str, km: float) -> DataFrame:
+    """Each point of ``left`` with each point of ``right`` at most ``km`` away:
+    (a_id, b_id, distance_km).
 
-    One side is replicated into its 27 neighbouring cells and equi-joined
-    with the other side's own cell; each qualifying pair meets exactly once.
-    The work is proportional to the points in neighbouring cells, not to all
-    pairs.
+    The left side is listed under its own grid cell and the 26 around it and
+    joined with the right side's own cells, so each pair meets exactly once
+    and the work follows the points in neighbouring cells, not all pairs.
     """
     side = max(chord_for_km(km) * (1 + 1e-9), 1e-12)
-    pts = _cells(located(points).select(F.col(id_col).alias("_id"), "lon", "lat"), side)
-    offsets = F.array(*[F.array(F.lit(a), F.lit(b), F.lit(c))
-                        for a, b, c in itertools.product((-1, 0, 1), repeat=3)])
-    probe = pts.select(F.col("_id").alias("a_id"), F.col("lon").alias("a_lon"),
-                       F.col("lat").alias("a_lat"), "_cx", "_cy", "_cz",
-                       F.explode(offsets).alias("_o"))
-    probe = probe.select("a_id", "a_lon", "a_lat",
-                         (F.col("_cx") + F.col("_o")[0]).alias("_cx"),
-                         (F.col("_cy") + F.col("_o")[1]).alias("_cy"),
-                         (F.col("_cz") + F.col("_o")[2]).alias("_cz"))
-    build = pts.select(F.col("_id").alias("b_id"), F.col("lon").alias("b_lon"),
-                       F.col("lat").alias("b_lat"), "_cx", "_cy", "_cz")
-    joined = probe.join(build, ["_cx", "_cy", "_cz"]).where(F.col("a_id") < F.col("b_id"))
+    steps = F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.lit(c).alias("z"))
+                      for a, b, c in itertools.product((-1, 0, 1), repeat=3)])
+    probe = _side(left, left_id, "a").withColumn("_o", F.explode(steps))
+    build = _side(right, right_id, "b")
+    for axis in "xyz":
+        cell = F.floor(F.col(f"_{axis}") / side)
+        probe = probe.withColumn(f"_{axis}", cell + F.col(f"_o.{axis}"))
+        build = build.withColumn(f"_{axis}", cell)
     dist = haversine_km("a_lon", "a_lat", "b_lon", "b_lat")
-    return (joined.select("a_id", "b_id", dist.alias("distance_km"))
-                  .where(F.col("distance_km") <= F.lit(float(km))))
+    return (probe.join(build, ["_x", "_y", "_z"]).select("a_id", "b_id", dist.alias("distance_km"))
+            .where(F.col("distance_km") <= F.lit(float(km))))
+
+
+def pairs_within(points: DataFrame, km: float, id_col: str = "id") -> DataFrame:
+    """All pairs (a < b) of located points at most ``km`` apart, with distance."""
+    return near_pairs(points, id_col, points, id_col, km).where(F.col("a_id") < F.col("b_id"))

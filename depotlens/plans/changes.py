@@ -14,10 +14,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotlens.functions.dates import active_on
 from depotlens.operators.changes import (
     apply_change_log,
+    apply_last_changes,
     distinct_changes,
     fields_differ,
+    last_change_per_rental,
     number_inserts,
     snapshot_diff,
 )
@@ -26,7 +29,7 @@ from depotlens.operators.sites import conflicting, merge_increments
 from depotlens.operators.status import final_status, flag_in_service, status_writes
 from depotlens.plans.common import DEFAULT_AUDIT_TIME, DEFAULT_DAY, free_path, out_folder
 from depotlens.session import new_work_dir
-from depotlens.sources.schemas import IMAGE_FIELDS, MONEY
+from depotlens.sources.schemas import IMAGE_FIELDS, MONEY, MONEY_SUM
 from depotlens.sources.tables import read_table, write_and_read, write_table
 
 
@@ -107,6 +110,14 @@ new AS (
 RENTAL_TABLE_AFTER_CHANGES_SQL = f"WITH {_LAST_CHANGE_SQL}\nSELECT * FROM new"
 
 
+def _payments_left(spark: SparkSession, root: str, last: DataFrame) -> DataFrame:
+    """Payments without those of stored rentals that their last change deletes."""
+    deleted = (last.where(F.col("last_op") == "D").select("rental_id")
+               .join(read_table(spark, root, "rental_contract").select("rental_id"), "rental_id", "left_semi"))
+    pay = read_table(spark, root, "rental_payment").dropDuplicates(["payment_id"])
+    return pay.join(deleted, "rental_id", "left_anti").select(*pay.columns)
+
+
 def payments_after_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Payments left once rentals deleted by the log take their payments with them.
 
@@ -114,12 +125,8 @@ def payments_after_changes(spark: SparkSession, root: str, out_dir: str | None =
     written and returned as stored.
     """
     out = out_folder(spark, "payments_after_changes", out_dir)
-    stored = _stored_rentals(spark, root)
-    after = apply_change_log(stored, _changes(spark, root))
-    deleted = stored.select("rental_id").join(after.select("rental_id"), "rental_id", "left_anti")
-    pay = read_table(spark, root, "rental_payment").dropDuplicates(["payment_id"])
-    return write_and_read(spark, pay.join(deleted, "rental_id", "left_anti").select(*pay.columns),
-                          f"{out}/rental_payment")
+    left = _payments_left(spark, root, last_change_per_rental(_changes(spark, root)))
+    return write_and_read(spark, left, f"{out}/rental_payment")
 
 
 PAYMENTS_AFTER_CHANGES_SQL = f"""
@@ -131,9 +138,14 @@ SELECT DISTINCT * FROM rental_payment WHERE rental_id NOT IN (SELECT rental_id F
 
 def rental_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """Rental rows inserted, deleted or updated between the stored table and
-    its version after the change log; a change undone later gives no row."""
-    stored = _stored_rentals(spark, root)
-    return snapshot_diff(stored, apply_change_log(stored, _changes(spark, root)))
+    its version after the change log; a change undone later gives no row.
+
+    Only rentals that the log names can differ, so only these are compared.
+    """
+    last = last_change_per_rental(_changes(spark, root))
+    named = (read_table(spark, root, "rental_contract").join(last.select("rental_id"), "rental_id", "left_semi")
+             .dropDuplicates(["rental_id"]))
+    return snapshot_diff(named, apply_last_changes(named, last))
 
 
 RENTAL_SNAPSHOT_DIFF_SQL = f"""
@@ -275,6 +287,69 @@ def apply_rental_changes(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
     return stored_vehicles.select("vehicle_id", "status")
 
 
+def close_rental_day(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_DAY,
+                     out_dir: str | None = None) -> DataFrame:
+    """Bring rentals, payments and vehicle availability up to date with the
+    change log, and report each vehicle's standing afterwards.
+
+    Writes the next rental, payment and vehicle tables; a rerun writes the
+    same three again beside the earlier ones. A payment follows its rental to
+    another vehicle, and one whose rental is gone counts for none.
+    """
+    out = out_folder(spark, "close_rental_day", out_dir)
+    stored, vehicle = _stored_rentals(spark, root), read_table(spark, root, "fleet_vehicle")
+    changes = write_and_read(spark, _changes(spark, root), new_work_dir(spark, "changes"))
+    last = last_change_per_rental(changes)
+    rentals = write_and_read(spark, apply_last_changes(stored, last), free_path(spark, f"{out}/rental_contract"))
+    payments = write_and_read(spark, _payments_left(spark, root, last), free_path(spark, f"{out}/rental_payment"))
+    status = final_status(vehicle.select("vehicle_id", "status"), status_writes(stored, changes, as_of))
+    vehicles = write_and_read(spark, vehicle.drop("status").join(status, "vehicle_id").select(*vehicle.columns),
+                              free_path(spark, f"{out}/fleet_vehicle"))
+    paid = payments.groupBy("rental_id").agg(F.sum("amount").alias("_paid"))
+    standing = (rentals.join(paid, "rental_id", "left").groupBy("vehicle_id")
+                .agg(F.count(F.lit(1)).alias("_rentals"),
+                     F.count_if(active_on("start_date", "end_date", as_of)).alias("_active"),
+                     F.sum("_paid").alias("_paid")))
+    none = F.lit(0)
+    return vehicles.join(standing, "vehicle_id", "left").select(
+        "vehicle_id", "status", F.coalesce("_rentals", none).cast("long").alias("rentals"),
+        F.coalesce("_active", none).cast("long").alias("active_rentals"),
+        F.coalesce("_paid", none).cast(MONEY_SUM).alias("paid"))
+
+
+def merge_duplicate_renters(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merge renters registered more than once under one licence number,
+    compared without case and surrounding blanks, and move their rentals to
+    the record with the smallest id.
+
+    Writes the next renter and rental tables and returns, per renter, the
+    record that stays for it and how many rentals move there.
+    """
+    out = out_folder(spark, "merge_duplicate_renters", out_dir)
+    renter, rental = read_table(spark, root, "renter"), _stored_rentals(spark, root)
+    keyed = renter.select("renter_id", F.nullif(F.upper(F.trim("license_no")), F.lit("")).alias("_key"))
+    stays = keyed.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.min("renter_id").alias("_first"))
+    kept = write_and_read(spark, keyed.join(stays, "_key", "left").select(
+        "renter_id", F.coalesce("_first", "renter_id").alias("kept_id")), new_work_dir(spark, "kept"))
+    merged = kept.where(F.col("renter_id") != F.col("kept_id"))
+    write_table(renter.join(merged, "renter_id", "left_anti").select(*renter.columns), free_path(spark, f"{out}/renter"))
+    moved = rental.join(merged, "renter_id", "left").withColumn("renter_id", F.coalesce("kept_id", "renter_id"))
+    write_table(moved.select(*rental.columns), free_path(spark, f"{out}/rental_contract"))
+    counts = rental.join(merged, "renter_id", "left_semi").groupBy("renter_id").agg(F.count(F.lit(1)).alias("_n"))
+    return kept.join(counts, "renter_id", "left").select(
+        "renter_id", "kept_id", F.coalesce("_n", F.lit(0)).cast("long").alias("rentals_moved"))
+
+
+MERGE_DUPLICATE_RENTERS_SQL = """
+WITH k AS (SELECT renter_id, nullif(upper(trim(license_no)), '') AS key FROM renter),
+m AS (SELECT renter_id, CASE WHEN key IS NULL THEN renter_id ELSE min(renter_id) OVER (PARTITION BY key) END AS kept_id
+      FROM k),
+n AS (SELECT renter_id, count(DISTINCT rental_id) AS n FROM rental_contract GROUP BY 1)
+SELECT renter_id, kept_id, CASE WHEN renter_id = kept_id THEN 0 ELSE coalesce(n.n, 0) END AS rentals_moved
+FROM m LEFT JOIN n USING (renter_id)
+"""
+
+
 def status_events(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_DAY) -> DataFrame:
     """Each status write the change log triggers, in application order."""
     writes = status_writes(_stored_rentals(spark, root), _changes(spark, root), as_of)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.operators.spatial import nearest, pairs_within, with_distance, within_radius
+from depotlens.operators.spatial import near_pairs, nearest, pairs_within, with_distance, within_radius
 from depotlens.plans.hierarchy import ontology_rollup
 from depotlens.sources.tables import read_table
 
@@ -79,6 +79,37 @@ SELECT * FROM d WHERE distance_km <= 1.0
 """
 
 
+def clinics_near_origins(spark: SparkSession, root: str, radius_km: float = 1.0,
+                         origins: DataFrame | None = None) -> DataFrame:
+    """Clinics at most ``radius_km`` from each origin, and origins that no clinic covers.
+
+    ``origins`` has columns origin_id (unique), lon and lat, and may be of any
+    size; by default every clinic is an origin. An origin out of reach or
+    without a place has one row with NULL clinic and distance.
+    """
+    clinics = _points(spark, root)
+    if origins is None:
+        origins = clinics.select(F.col("clinic_id").alias("origin_id"), "lon", "lat")
+    found = near_pairs(origins, "origin_id", clinics, "clinic_id", radius_km).select(
+        F.col("a_id").alias("origin_id"), F.col("b_id").alias("clinic_id"), "distance_km")
+    return origins.select("origin_id").join(found, "origin_id", "left")
+
+
+CLINICS_NEAR_ORIGINS_SQL = """
+WITH p AS (SELECT clinic_id, location.lon AS lon, location.lat AS lat FROM clinic
+           WHERE location.lon IS NOT NULL AND location.lat IS NOT NULL
+             AND NOT isnan(location.lon) AND NOT isnan(location.lat)),
+d AS (
+  SELECT a.clinic_id AS origin_id, b.clinic_id,
+         2 * 6371.0088 * asin(least(1, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS distance_km
+  FROM p a CROSS JOIN p b
+)
+SELECT c.clinic_id AS origin_id, d.clinic_id, d.distance_km
+FROM clinic c LEFT JOIN d ON d.origin_id = c.clinic_id AND d.distance_km <= 1.0
+"""
+
+
 def patients_near_clinic(spark: SparkSession, root: str, target_class: str = "cond:InfectiousCondition",
                          origin_lon: float = ORIGIN_LON, origin_lat: float = ORIGIN_LAT,
                          radius_km: float = 50.0, out_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from depotlens.operators.integrity import accepted_jobs, accepted_payments, accepted_rentals
 from depotlens.session import new_work_dir
@@ -33,8 +33,13 @@ def free_path(spark: SparkSession, path: str) -> str:
     return at
 
 
-def accepted_rentals_at(spark: SparkSession, root: str) -> DataFrame:
-    return accepted_rentals(read_table(spark, root, "rental_contract"),
+def accepted_rentals_at(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
+    """Accepted rentals, of those for which ``where`` holds.
+
+    Copies of a rental are equal, so the condition can go below their removal and reach the scan.
+    """
+    rental = read_table(spark, root, "rental_contract")
+    return accepted_rentals(rental if where is None else rental.where(where),
                             read_table(spark, root, "renter"),
                             read_table(spark, root, "fleet_vehicle"),
                             read_table(spark, root, "depot_staff"))

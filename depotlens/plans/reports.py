@@ -17,6 +17,7 @@ from depotlens.functions.dates import active_on, inclusive_days, month_slices
 from depotlens.operators.ordered import previous_value
 from depotlens.plans.common import (
     DEFAULT_DAY,
+    DEFAULT_MOMENT,
     accepted_jobs_at,
     accepted_payments_at,
     accepted_rentals_at,
@@ -247,12 +248,12 @@ FROM jobs GROUP BY 1 ORDER BY 1
 
 def rental_cost_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Rentals whose stored cost differs from inclusive days times the daily rate."""
-    rental = read_table(spark, root, "rental_contract").dropDuplicates(["rental_id"])
+    rental = drop_copies(read_table(spark, root, "rental_contract").where(F.col("end_date") >= F.col("start_date")),
+                         "rental_id", "vehicle_id", "start_date", "end_date", "total_cost")
     vehicle = read_table(spark, root, "fleet_vehicle").where(F.col("daily_rate").isNotNull())
     days = inclusive_days("start_date", "end_date")
     expected = (F.col("days").cast("decimal(20,0)") * F.col("daily_rate")).cast(MONEY_SUM)
-    return (rental.where(F.col("end_date") >= F.col("start_date"))
-            .join(vehicle.select("vehicle_id", "daily_rate"), "vehicle_id")
+    return (rental.join(vehicle.select("vehicle_id", "daily_rate"), "vehicle_id")
             .withColumn("days", days)
             .withColumn("expected_cost", expected)
             .where(F.col("total_cost").isNull() | (F.col("total_cost") != F.col("expected_cost")))
@@ -274,7 +275,7 @@ FROM x WHERE total_cost IS NULL OR total_cost <> CAST(days * daily_rate AS DECIM
 
 def vehicles_in_use(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_DAY) -> DataFrame:
     """Vehicles with an accepted rental covering ``as_of``, with their count and span."""
-    acc = accepted_rentals_at(spark, root).where(active_on("start_date", "end_date", as_of))
+    acc = accepted_rentals_at(spark, root, active_on("start_date", "end_date", as_of))
     return acc.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("active_rentals"),
                                          F.min("start_date").alias("first_start"),
                                          F.max("end_date").alias("last_end"))
@@ -418,7 +419,7 @@ ORDER BY rank LIMIT 10
 
 def status_drift(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_DAY) -> DataFrame:
     """Vehicles whose stored availability disagrees with accepted rentals on ``as_of``."""
-    acc = accepted_rentals_at(spark, root).where(active_on("start_date", "end_date", as_of))
+    acc = accepted_rentals_at(spark, root, active_on("start_date", "end_date", as_of))
     active = acc.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("_n"))
     vehicle = read_table(spark, root, "fleet_vehicle")
     key = F.upper(F.trim("status"))
@@ -515,7 +516,7 @@ JOIN v ON v.vehicle_id = r.vehicle_id
 
 
 def active_prescriptions(spark: SparkSession, root: str,
-                         as_of: dt.datetime = dt.datetime(2025, 9, 15, 12, 0)) -> DataFrame:
+                         as_of: dt.datetime = DEFAULT_MOMENT) -> DataFrame:
     """Prescriptions in effect at ``as_of``: started, and ongoing or not yet ended."""
     rx = read_table(spark, root, "prescription")
     t = F.lit(as_of).cast("timestamp_ntz")

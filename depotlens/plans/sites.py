@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from depotlens.functions.text import fold_key
+from depotlens.operators.ordered import number_rows
 from depotlens.operators.sites import paired_verdicts, reconcile
 from depotlens.plans.common import DEFAULT_AUDIT_TIME, accepted_rentals_at, out_folder
 from depotlens.plans.sql_common import ACCEPTED_RENTALS_SQL
 from depotlens.sources.schemas import MONEY
-from depotlens.sources.sites import label_fragments, truncate_reload
+from depotlens.sources.sites import fragment_table, label_fragments, truncate_reload
 from depotlens.sources.tables import read_table, write_and_read, write_table
 
 
@@ -26,10 +27,9 @@ def fragment_renters(spark: SparkSession, root: str, regions: list[str] | None =
     regions = regions or ["North", "South"]
     out = out_folder(spark, "fragment_renters", out_dir)
     renter = read_table(spark, root, "renter")
-    labelled = label_fragments(renter, [(r, fold_key("region") == F.lit(r.strip().upper())) for r in regions])
-    labelled.write.mode("errorifexists").partitionBy("fragment").parquet(f"{out}/renter_fragments")
-    schema = T.StructType([f for f in labelled.schema.fields])
-    return spark.read.schema(schema).parquet(f"{out}/renter_fragments").select(
+    labelled = fragment_table(renter, [(r, fold_key("region") == F.lit(r.strip().upper())) for r in regions],
+                              f"{out}/renter_fragments")
+    return spark.read.schema(labelled.schema).parquet(f"{out}/renter_fragments").select(
         "renter_id", "full_name", "region", "fragment")
 
 
@@ -193,8 +193,6 @@ def resolve_pending(rentals: DataFrame, payments: DataFrame, decisions: DataFram
     removed_payments = actions.where(F.col("action") == "payments_removed").select("rental_id")
     added = actions.where(F.col("action") == "payment_added")
     last_payment = payments.agg(F.max("payment_id")).scalar()
-    from depotlens.operators.ordered import number_rows
-
     new_payments = number_rows(added.select("rental_id", "cost"), "rental_id", "payment_id",
                                F.coalesce(last_payment, F.lit(0)) + 1)
     new_payments = new_payments.select(
