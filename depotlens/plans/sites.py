@@ -4,18 +4,22 @@ between the rental site and the payment sites."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from urllib.parse import quote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from depotlens.functions.text import fold_key
 from depotlens.operators.ordered import number_rows
-from depotlens.operators.sites import paired_verdicts, reconcile
-from depotlens.plans.common import DEFAULT_AUDIT_TIME, accepted_rentals_at, out_folder
+from depotlens.operators.sites import paired_verdicts, payment_sums, reconcile
+from depotlens.plans.common import DEFAULT_AUDIT_TIME, accepted_rentals_at, free_path, out_folder
 from depotlens.plans.sql_common import ACCEPTED_RENTALS_SQL
-from depotlens.sources.schemas import MONEY
-from depotlens.sources.sites import fragment_table, label_fragments, truncate_reload
+from depotlens.session import new_work_dir
+from depotlens.sources.schemas import KEYS, MONEY, MONEY_SUM
+from depotlens.sources.sites import fragment_table, label_fragments, remote_append, remote_scan, truncate_reload
 from depotlens.sources.tables import read_table, write_and_read, write_table
 
 
@@ -75,10 +79,13 @@ FROM f LEFT JOIN n USING (renter_id)
 GROUP BY 1 ORDER BY 1 NULLS LAST
 """
 
-def cross_site_rentals(spark: SparkSession, root: str, region: str = "North") -> DataFrame:
-    """Renters of one regional fragment joined with the rentals held at another site."""
+
+def cross_site_rentals(spark: SparkSession, root: str, region: str = "North",
+                       rental_site: dict | None = None) -> DataFrame:
+    """Renters of one regional fragment joined with the rentals held at another
+    site, described as for ``remote_scan``; by default both lie under ``root``."""
     renter = read_table(spark, root, "renter").where(fold_key("region") == F.lit(region.strip().upper()))
-    rental = read_table(spark, root, "rental_contract").dropDuplicates(["rental_id"])
+    rental = remote_scan(spark, rental_site or {"root": root}, "rental_contract").dropDuplicates(["rental_id"])
     return (rental.select("rental_id", "renter_id").join(renter.select("renter_id", "full_name"), "renter_id")
             .select("renter_id", "full_name", "rental_id"))
 
@@ -204,3 +211,85 @@ def resolve_pending(rentals: DataFrame, payments: DataFrame, decisions: DataFram
         "rental_payment": (payments.join(removed_payments, "rental_id", "left_anti").select(*payments.columns)
                            .unionByName(new_payments.select(*payments.columns))),
     }
+
+
+def apply_decisions(spark: SparkSession, rentals: DataFrame, payments: DataFrame, decisions: DataFrame,
+                    out_dir: str | None = None) -> DataFrame:
+    """Resolve pending writes as ``resolve_pending`` does, store the resolved
+    rental and payment tables, and return the actions as stored."""
+    out, stored = out_folder(spark, "resolve_pending", out_dir), {}
+    for name, table in resolve_pending(rentals, payments, decisions).items():
+        stored[name] = write_and_read(spark, table, free_path(spark, f"{out}/{name}"))
+    return stored["actions"]
+
+
+def distribute_to_sites(spark: SparkSession, root: str, regions: list[str] | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Place renters, their rentals and those rentals' payments at one site per
+    region, so that each branch holds all it needs about its own customers.
+
+    Sites lie at ``<out>/sites/<region>``, each a root of whole tables; rows
+    that belong to no region are kept at ``<out>/remainder``. Rows are added to
+    what a site holds, and rows it already has aren't added again. Returns
+    (table_name, row_key, site) for all rows as read back.
+    """
+    regions = regions or ["North", "South"]
+    out, work = out_folder(spark, "distribute_to_sites", out_dir), new_work_dir(spark, "placed")
+    tables = {n: read_table(spark, root, n).dropDuplicates([KEYS[n]]) for n in ("renter", "rental_contract", "rental_payment")}
+    renters = label_fragments(tables["renter"], [(r, fold_key("region") == F.lit(r.strip().upper())) for r in regions], "_site")
+    rentals = tables["rental_contract"].join(renters.select("renter_id", "_site"), "renter_id", "left")
+    payments = tables["rental_payment"].join(rentals.select("rental_id", "_site"), "rental_id", "left")
+    homes = [(r, {"root": f"{out}/sites/{quote(r, safe='')}"}) for r in regions] + [(None, {"root": f"{out}/remainder"})]
+    found = []
+    for name, placed in zip(tables, (renters, rentals, payments)):
+        key, columns = KEYS[name], tables[name].columns
+        placed = write_and_read(spark, placed, f"{work}/{name}")
+        for region, home in homes:
+            rows = placed.where(F.col("_site").eqNullSafe(F.lit(region))).select(*columns)
+            try:
+                rows = rows.join(remote_scan(spark, home, name).select(key), key, "left_anti").select(*columns)
+                rows = write_and_read(spark, rows, new_work_dir(spark, "added"))  # not read from where it is added
+            except AnalysisException:
+                pass  # the site has no such table yet
+            remote_append(rows, home, name)
+            found.append(remote_scan(spark, home, name).select(
+                F.lit(name).alias("table_name"), F.col(key).alias("row_key"), F.lit(region).cast("string").alias("site")))
+    return reduce(DataFrame.unionByName, found)
+
+
+DISTRIBUTE_TO_SITES_SQL = """
+WITH n AS (SELECT DISTINCT renter_id, CASE upper(trim(region)) WHEN 'NORTH' THEN 'North' WHEN 'SOUTH' THEN 'South' END AS site
+           FROM renter),
+r AS (SELECT DISTINCT c.rental_id, n.site FROM rental_contract c LEFT JOIN n USING (renter_id)),
+p AS (SELECT DISTINCT y.payment_id, r.site FROM rental_payment y LEFT JOIN r USING (rental_id))
+SELECT 'renter' AS table_name, renter_id AS row_key, site FROM n
+UNION ALL SELECT 'rental_contract', rental_id, site FROM r
+UNION ALL SELECT 'rental_payment', payment_id, site FROM p
+"""
+
+
+def recover_site_tables(spark: SparkSession, rentals: DataFrame, payments: DataFrame, prepared: DataFrame,
+                        commit_ids=None, out_dir: str | None = None) -> DataFrame:
+    """Bring rentals and payments back into agreement after a site failed during commit.
+
+    ``prepared`` holds payments that were announced but not stored, which
+    leaves their rentals in doubt. Those in ``commit_ids`` get their missing
+    payments; any other goes, with its rental and all its payments at every
+    site. Stores the decisions and both resolved tables, and returns what is
+    left per rental id.
+    """
+    out = out_folder(spark, "recover_site_tables", out_dir)
+    commit = commit_ids if isinstance(commit_ids, DataFrame) else spark.createDataFrame(
+        [(int(i),) for i in commit_ids or []], "rental_id long")
+    decided = (prepared.select("rental_id").distinct()
+               .join(commit.select("rental_id").distinct().withColumn("_c", F.lit(True)), "rental_id", "left")
+               .select("rental_id", F.when(F.col("_c"), F.lit("commit")).otherwise(F.lit("rollback")).alias("decision")))
+    decided = write_and_read(spark, decided, free_path(spark, f"{out}/decisions"))
+    gone = decided.where(F.col("decision") == "rollback")
+    every = payments.unionByName(prepared.select(*payments.columns)).dropDuplicates(["payment_id"])
+    kept = [write_and_read(spark, t.join(gone, "rental_id", "left_anti").select(*t.columns), free_path(spark, f"{out}/{name}"))
+            for name, t in (("rental_contract", rentals.dropDuplicates(["rental_id"])), ("rental_payment", every))]
+    left = kept[0].select("rental_id", F.lit(True).alias("_r")).join(payment_sums(kept[1]), "rental_id", "full_outer")
+    return left.select("rental_id", F.coalesce("_r", F.lit(False)).alias("has_rental"),
+                       F.coalesce("payments", F.lit(0)).cast("long").alias("payments"),
+                       F.coalesce("paid", F.lit(0)).cast(MONEY_SUM).alias("paid"))

@@ -4,8 +4,7 @@ validated rental ingest and daily payment totals.
 State that must follow arrival order (totals, statuses, the set of applied
 changes) is kept as small per-batch tables under ``<out>/state``; each batch
 reads the latest state written before it and writes its own. Nothing is
-dropped for arriving late unless a job says so (daily payments accept rows
-up to 400 days late).
+dropped for arriving late.
 """
 
 from __future__ import annotations
@@ -42,17 +41,16 @@ def stream_source(spark: SparkSession, root: str, table: str, source_dir: str |
 
 
 def _latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest per-batch snapshot under ``path`` (optionally older than ``before``)."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    if before is not None:
-        df = df.where(F.col("epoch") < before)
-    last = df.agg(F.max("epoch")).first()[0]
-    if last is None:
-        return None
-    return df.where(F.col("epoch") == last).drop("epoch")
+    """The newest per-batch snapshot under ``path`` (optionally older than ``before``).
+
+    Folder names tell which it is, so files of earlier batches stay unopened.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    epochs = [int(n.removeprefix("epoch=")) for n in names if n.startswith("epoch=")]
+    epochs = [e for e in epochs if before is None or e < before]
+    return spark.read.parquet(f"{path}/epoch={max(epochs)}") if epochs else None
 
 
 def _all_before(spark: SparkSession, path: str, before: int) -> DataFrame | None:
@@ -177,12 +175,12 @@ def stream_rental_upserts(spark: SparkSession, root: str, out_dir: str | None =
 
     The state is each changed rental's last change by seq; merging a batch
     keeps the later of the two per rental, which is order-free, so re-sent
-    and late changes give the same table. The current table is the stored
-    rows merged with that state; it is written when the run ends.
+    and late changes give the same table. Each batch then writes the next
+    version of the rental table: the stored rows merged with that state.
     """
     out = out_folder(spark, "stream_rental_upserts", out_dir)
     stored = read_table(spark, root, "rental_contract").dropDuplicates(["rental_id"])
-    state_path = f"{out}/state/last_change"
+    state_path, table_path = f"{out}/state/last_change", f"{out}/rental_contract"
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
@@ -196,13 +194,12 @@ def stream_rental_upserts(spark: SparkSession, root: str, out_dir: str | None =
                 "rental_id", "last_seq", F.col("_l.last_op").alias("last_op"),
                 F.col("_l.last_after").alias("last_after"))
         _put(last, state_path, epoch)
+        _put(apply_last_changes(stored, s.read.parquet(f"{state_path}/epoch={epoch}")), table_path, epoch)
 
     changes = stream_source(spark, root, "rental_change", source_dir, max_files)
     _run(changes.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")
-    last = _latest(spark, state_path)
-    table = stored if last is None else apply_last_changes(stored, last)
-    table.write.mode("overwrite").parquet(f"{out}/rental_contract")
-    return spark.read.schema(table.schema).parquet(f"{out}/rental_contract")
+    current = _latest(spark, table_path)
+    return stored if current is None else current
 
 
 # ---------------------------------------------------------------- validated ingest
@@ -212,8 +209,8 @@ def stream_rental_ingest(spark: SparkSession, root: str, out_dir: str | None = N
                          source_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Validate rentals as they arrive and append accepted ones to the clean table.
 
-    Copies of rows already seen are dropped by the stream's de-duplication
-    state. Each batch is checked with the clean-rental rules against the
+    Copies of rows already seen are dropped by a stored table of ids and row
+    hashes, not by state in memory. Each batch is checked with the clean-rental rules against the
     static renter, vehicle and staff tables; a rental id seen with two
     different rows (in this batch or an earlier one) fails ``unique``.
     Accepted rows go to ``clean/``, rejected ones with their failed rules to
@@ -230,8 +227,12 @@ def stream_rental_ingest(spark: SparkSession, root: str, out_dir: str | None = N
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        rows = batch.select(*cols).distinct()
-        _put(rows.select("rental_id", row_hash.alias("_h")).distinct(), seen_path, epoch)
+        rows = batch.select(*cols, row_hash.alias("_h")).distinct()
+        earlier = _all_before(s, seen_path, epoch)
+        if earlier is not None:
+            rows = rows.join(earlier, ["rental_id", "_h"], "left_anti")
+        _put(rows.select("rental_id", "_h"), seen_path, epoch)
+        rows = rows.select(*cols)
         seen = s.read.parquet(seen_path).where(F.col("epoch") <= epoch)
         clashes = (seen.join(rows.select("rental_id").distinct(), "rental_id", "left_semi")
                    .groupBy("rental_id").agg(F.count_distinct("_h").alias("_n"))
@@ -244,7 +245,7 @@ def stream_rental_ingest(spark: SparkSession, root: str, out_dir: str | None = N
         _put(checked.where(F.size("failed_rules") == 0).select(*cols), clean_path, epoch)
         _put(checked.where(F.size("failed_rules") > 0), quarantine_path, epoch)
 
-    rentals = stream_source(spark, root, "rental_contract", source_dir, max_files).dropDuplicates()
+    rentals = stream_source(spark, root, "rental_contract", source_dir, max_files)
     _run(rentals.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")
     try:
         clean = spark.read.parquet(clean_path).drop("epoch")
