@@ -99,14 +99,13 @@ def failed_rules(named_conditions: list[tuple[str, Column]]) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*flags))))
 
 
-def clashing_rows(df: DataFrame, col: str) -> DataFrame:
-    """Rows of ``df`` whose ``col`` value is shared with another (different) row.
+def shared_values(df: DataFrame, col: str) -> DataFrame:
+    """Values of ``col`` that more than one row has; NULL values never clash.
 
-    ``df`` must already hold distinct rows; NULL values never clash.
+    Over distinct rows these are the values that differing rows share.
     """
-    clashes = (df.where(F.col(col).isNotNull()).groupBy(col).count()
-                 .where(F.col("count") > 1).select(col))
-    return df.join(clashes, col, "left_semi")
+    return (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1).select(col))
 
 
 def accepted_rentals(rental: DataFrame, renter: DataFrame, vehicle: DataFrame,
@@ -159,23 +158,26 @@ def table_violations(df: DataFrame, rules: TableRules,
     Identical rows count once. ``parents`` maps a parent table name to a
     DataFrame whose first column holds the parent keys.
     """
-    rows = df.distinct()
-    checks = row_rule_checks(rules)
-    flagged = rows
-    for col in [rules.key, *rules.unique_also]:
-        clash = (rows.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-                 .where(F.col("_n") > 1).select(col, F.lit(True).alias(f"_u_{col}")))
-        flagged = flagged.join(clash, col, "left")
+    def tags(checks: list[tuple[str, str, Column]]) -> Column:
+        return F.array_compact(F.array(*[F.when(cond, F.struct(F.lit(r).alias("rule"), F.lit(c).alias("column_name")))
+                                         for r, c, cond in checks]))
+
+    unique = [rules.key, *rules.unique_also]
+    # Rules on one row come first, so that only ids and rule names are shuffled.
+    flagged = df.select(*dict.fromkeys([*unique, *rules.foreign_keys]), tags(row_rule_checks(rules)).alias("_found"))
+    checks = []
+    for col in unique:
+        # Whole rows are compared only where a value repeats.
+        repeated = df.join(shared_values(df, col), col, "left_semi").distinct()
+        flagged = flagged.join(shared_values(repeated, col).withColumn(f"_u_{col}", F.lit(True)), col, "left")
         checks.append(("unique", col, F.col(f"_u_{col}").isNotNull()))
     for col, parent in rules.foreign_keys.items():
         pk = parents[parent]
         pk = pk.select(F.col(pk.columns[0]).alias(col)).distinct().withColumn(f"_fk_{col}", F.lit(True))
         flagged = flagged.join(pk, col, "left")
         checks.append(("foreign_key", col, F.col(col).isNotNull() & F.col(f"_fk_{col}").isNull()))
-    tagged = F.array(*[F.when(cond, F.struct(F.lit(r).alias("rule"), F.lit(c).alias("column_name")))
-                       for r, c, cond in checks])
     result = (flagged.select(F.col(rules.key).cast("long").alias("row_key"),
-                             F.explode(F.array_compact(tagged)).alias("v"))
+                             F.explode(F.concat("_found", tags(checks))).alias("v"))
               .select(F.col("v.rule"), F.col("v.column_name"), "row_key"))
     return (result.select(F.lit(rules.table).alias("table_name"), "rule", "column_name", "row_key")
                   .distinct())
