@@ -1,26 +1,30 @@
 """Judging pages by their addresses.
 
-Paths of a host form a tree. Segments that vary from page to page become
-wildcards, which leaves few branches below each node. Branches whose labelled
-pages are about equally often bad are merged, and a branch is rejected if its
-smoothed share of bad pages is too high. Hosts without labels fall back to the
-share over all pages. Everything is a grouped count, so a host with most of
-the pages is no harder than others.
+Paths of a host form a tree. Segments that vary
+from page to page become wildcards. Of the branches of a host, those that labels
+show to be clearly good are merged, as are those clearly bad and those in doubt;
+a merged branch is rejected if its smoothed share of bad pages is too high. Hosts without labels fall back to the share over all pages. Everything is
+a grouped count, so a host with most of the pages is no harder than others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Segments below this many are one wildcard.
+from depotlens.session import new_work_dir
+from depotlens.sources.tables import write_and_read
+
+# Segments below this many are never named.
 DEPTH = 4
-# A segment keeps its name if it has at least this share of the pages beside it.
-KEEP_SHARE = 0.05
+# A segment keeps its name if at least this many pages have it; one with fewer varies from page to page.
+NAMED_PAGES = 10
 # Pages worth of evidence that the overall share counts for.
 PRIOR_PAGES = 5.0
-# Branches are merged unless they differ by this many standard errors.
-MERGE_ERRORS = 2.0
+# Standard errors by which a branch must be off the highest share allowed to be clearly good or bad.
+CLEAR_ERRORS = 2.0
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -56,29 +60,29 @@ def reject_templates(pages: DataFrame, host: str, path: str, bad: str, most_bad:
     parts = F.filter(F.split(F.coalesce(F.col(path), F.lit("")), "/"), lambda s: s != "")
     rows = pages.select(F.struct("*").alias("page"), F.coalesce(F.col(host), F.lit("")).alias("host"), parts.alias("parts"),
                         F.col(bad).cast("double").alias("bad"), F.lit("").alias("template"))
-    for depth in range(DEPTH):
-        here = F.get("parts", F.lit(depth))
-        rows = rows.withColumn("segment", here)
-        counts = rows.where("segment is not null").groupBy("host", "template", "segment").count()
-        # One row for each different segment; at most 1 / KEEP_SHARE of them keep their names.
-        sums = counts.groupBy("host", "template").agg(F.sum("count").alias("total"))
-        named = counts.join(sums, ["host", "template"]).where(
-            (F.col("count") >= KEEP_SHARE * F.col("total")) & (F.col("count") > 1)).select("host", "template", "segment", F.lit(True).alias("named"))
+    done, depth = [], 0
+    further = lambda: rows.where(F.size("parts") > depth)
+    # Below a node with few pages no segment can keep its name.
+    while depth < DEPTH and not further().groupBy("host", "template").count().where(F.col("count") >= NAMED_PAGES).isEmpty():
+        done.append(rows.where(F.size("parts") <= depth))
+        rows = further().withColumn("segment", F.get("parts", F.lit(depth)))
+        named = rows.groupBy("host", "template", "segment").count().where(F.col("count") >= NAMED_PAGES).select(
+            "host", "template", "segment", F.lit(True).alias("named"))
         rows = rows.join(named, ["host", "template", "segment"], "left").withColumn(
-            "template", F.when(F.col("segment").isNull(), F.col("template"))
-            .otherwise(F.concat("template", F.lit("/"), F.when(F.col("named"), F.col("segment")).otherwise("*")))).drop("named")
-    rows = rows.withColumn("template", F.when(F.size("parts") > DEPTH, F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
+            "template", F.concat("template", F.lit("/"), F.when(F.col("named"), F.col("segment")).otherwise("*"))).drop("named", "segment")
+        # Stored, so that the plan stays short however long the paths are.
+        rows = write_and_read(pages.sparkSession, rows, new_work_dir(pages.sparkSession, "templates"))
+        depth += 1
+    rows = rows.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), F.size("parts") - depth)))
+    rows = reduce(DataFrame.unionByName, done, rows)
     leaves = rows.groupBy("host", "template").agg(F.sum("bad").alias("bad"), F.count("bad").alias("seen"))
     overall = F.lit(pages.agg(F.avg(F.col(bad).cast("double"))).first()[0] or 0.0)
-    leaves = leaves.withColumns({"bad": F.coalesce("bad", F.lit(0.0)), "parent": F.regexp_replace("template", "/[^/]*$", "")})
-    # Beside each other stand at most 1 / KEEP_SHARE names and a wildcard.
-    ordered = Window.partitionBy("host", "parent").orderBy("rate", "template")
-    leaves = leaves.withColumn("rate", _rate(F.col("bad"), F.col("seen"), overall))
-    error = lambda r, n: r * (1 - r) / (n + PRIOR_PAGES)
-    before, seen_before = F.lag("rate").over(ordered), F.lag("seen").over(ordered)
-    differs = F.col("rate") - before > MERGE_ERRORS * F.sqrt(error(F.col("rate"), F.col("seen")) + error(before, seen_before))
-    leaves = leaves.withColumn("fresh", F.coalesce(differs.cast("int"), F.lit(0))).withColumn("branch", F.sum("fresh").over(ordered))
-    merged = Window.partitionBy("host", "parent", "branch")
-    leaves = leaves.select("host", "template", (_rate(F.sum("bad").over(merged), F.sum("seen").over(merged), overall)
-                                                >= most_bad).alias("rejected"))
+    leaves = leaves.withColumn("bad", F.coalesce("bad", F.lit(0.0)))
+    rate = _rate(F.col("bad"), F.col("seen"), overall)
+    error = F.sqrt(F.greatest(rate * (1 - rate), F.lit(0.0)) / (F.col("seen") + PRIOR_PAGES))
+    # 1 for clearly bad, -1 for clearly good, 0 for in doubt.
+    leaves = leaves.withColumn("branch", F.when(F.abs(rate - most_bad) > CLEAR_ERRORS * error, F.signum(rate - most_bad)).otherwise(0.0))
+    merged = leaves.groupBy("host", "branch").agg(
+        (_rate(F.sum("bad"), F.sum("seen"), overall) >= most_bad).alias("rejected"))
+    leaves = leaves.join(merged, ["host", "branch"]).select("host", "template", "rejected")
     return rows.join(leaves, ["host", "template"]).select("page", "template", "rejected")

@@ -251,6 +251,13 @@ def test_url_rules_and_templates(spark):
         ("/shop/*", True), ("/news/*", False), ("", False)}
 
 
+def test_even_sections_are_judged_by_their_own_pages(spark):
+    pages = [("h", f"/s{k}/{i}", int(k == 7)) for k in range(40) for i in range(30)]
+    got = urls.reject_templates(spark.createDataFrame(pages, "host string, path string, bad int"), "host", "path", "bad")
+    assert {r.template for r in got.where("rejected").collect()} == {"/s7/*"}
+    assert got.count() == len(pages)
+
+
 def test_importance_and_largest(spark):
     rng = random.Random(1)
     rows = [(i, sentence(rng, 40) + (" awful words here" if i % 4 == 0 else ""), i % 4 != 0) for i in range(400)]
