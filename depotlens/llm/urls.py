@@ -1,6 +1,6 @@
 """Judging pages by their addresses.
 
-Paths of a host form a tree. Segments that vary
+Paths of a host form a tree, as deep as the paths are long. Segments that vary
 from page to page become wildcards. Of the branches of a host, those that labels
 show to be clearly good are merged, as are those clearly bad and those in doubt;
 a merged branch is rejected if its smoothed share of bad pages is too high. Hosts without labels fall back to the share over all pages. Everything is
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from depotlens.session import new_work_dir
 from depotlens.sources.tables import write_and_read
 
-# Segments below this many are never named.
-DEPTH = 4
 # A segment keeps its name if at least this many pages have it; one with fewer varies from page to page.
 NAMED_PAGES = 10
 # Pages worth of evidence that the overall share counts for.
@@ -63,7 +61,7 @@ def reject_templates(pages: DataFrame, host: str, path: str, bad: str, most_bad:
     done, depth = [], 0
     further = lambda: rows.where(F.size("parts") > depth)
     # Below a node with few pages no segment can keep its name.
-    while depth < DEPTH and not further().groupBy("host", "template").count().where(F.col("count") >= NAMED_PAGES).isEmpty():
+    while not further().groupBy("host", "template").count().where(F.col("count") >= NAMED_PAGES).isEmpty():
         done.append(rows.where(F.size("parts") <= depth))
         rows = further().withColumn("segment", F.get("parts", F.lit(depth)))
         named = rows.groupBy("host", "template", "segment").count().where(F.col("count") >= NAMED_PAGES).select(

@@ -258,6 +258,14 @@ def test_even_sections_are_judged_by_their_own_pages(spark):
     assert got.count() == len(pages)
 
 
+def test_templates_differ_at_any_depth(spark):
+    pages = [("h", f"/a/b/c/d/e/{name}/{i}", int(name == "casino")) for name in ("news", "casino") for i in range(30)]
+    pages += [("h", "/x" * 300, None), ("h", "/a/b", 0)]
+    got = urls.reject_templates(spark.createDataFrame(pages, "host string, path string, bad int"), "host", "path", "bad")
+    assert {r.template for r in got.where("rejected").collect()} == {"/a/b/c/d/e/casino/*"}
+    assert got.count() == len(pages)
+
+
 def test_importance_and_largest(spark):
     rng = random.Random(1)
     rows = [(i, sentence(rng, 40) + (" awful words here" if i % 4 == 0 else ""), i % 4 != 0) for i in range(400)]
