@@ -18,13 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TAG = re.compile(r"""<(?:!--.*?(?:--!?>|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*')*+)[^>]*+>|[!?/][^>]*+>)""", re.S)
+_ATTRIBUTES = r"""((?:[^>"']++|"[^"]*"|'[^']*')*+)[^>]*+"""
+_TAG = re.compile(rf"<(?:!--.*?(?:--!?>|\Z)|(/?)([a-zA-Z][^\s/>]*+){_ATTRIBUTES}>|[!?/][^>]*+>)", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 _HIDDEN = re.compile(r"""\bhidden\b(?!\s*=)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 # Elements whose content is never text to read.
 SKIPPED = frozenset("script style noscript template title textarea select svg iframe object math canvas button".split())
+# Of these, the ones that hold no elements: without an end tag the rest of the page is theirs.
+RAW = frozenset("script style title textarea iframe".split())
+# A tag of these may close itself.
+FOREIGN = frozenset(("svg", "math"))
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small source span "
                    "strike strong sub sup time tt u var wbr".split())
 ENCLOSING = frozenset("html body div section article main nav header footer aside form fieldset dialog figure table tbody "
@@ -44,6 +49,21 @@ class _Block:
     __slots__ = ("text", "odds", "path", "linked")
 
 
+def _ends(html: str, name: str) -> dict[int, int]:
+    """Where each element of that name ends, by where it begins. One that is never closed ends with its start tag."""
+    ends: dict[int, int] = {}
+    open_: list[int] = []
+    for tag in re.finditer(rf"<(?:!--.*?(?:--!?>|\Z)|(/?)({name})(?=[\s/>]|\Z){_ATTRIBUTES}(?:>|\Z))", html, re.S | re.I):
+        if tag[1]:
+            if open_:
+                ends[open_.pop()] = tag.end()
+        elif tag[2]:
+            ends[tag.start()] = tag.end()
+            if name not in FOREIGN or not tag[3].endswith("/"):
+                open_.append(tag.start())
+    return ends
+
+
 def _blocks(html: str) -> list[_Block]:
     """The text between elements that begin a new line, with what is known about it."""
     out: list[_Block] = []
@@ -51,6 +71,7 @@ def _blocks(html: str) -> list[_Block]:
     stack: list[tuple[str, float, int]] = [("", 0.0, 0)]
     pieces: list[str] = []
     linked = link = number = at = 0
+    ends: dict[str, dict[int, int]] = {}
 
     def close() -> None:
         nonlocal linked
@@ -86,8 +107,13 @@ def _blocks(html: str) -> list[_Block]:
                         pass
             continue
         if name in SKIPPED:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            if name in RAW:
+                end = re.compile(rf"</{name}\b[^>]*>?", re.I).search(html, at)
+                at = end.end() if end else len(html)
+            else:
+                if name not in ends:
+                    ends[name] = _ends(html, name)
+                at = ends[name].get(found.start(), at)
             pieces.append(" ")
         elif name == "a":
             link = 1

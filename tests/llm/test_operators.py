@@ -238,6 +238,15 @@ def test_main_text():
     assert extraction.extract("") == "" and isinstance(extraction.extract("<p <<a href='x>&#0;</"), str)
 
 
+def test_skipped_elements_end_where_they_end():
+    text = "A long enough paragraph of an article to read. " * 5
+    for tag in ("<svg width='1'/>", "<math/>", "<button>", "<select>", "<object>", "<noscript>", "<svg><svg>x</svg>y</svg>",
+                "<object>x<object>y</object>z</object>"):
+        for after in ("", "<button>Go</button><svg><path/></svg>"):
+            assert extraction.extract(f"<article>{tag}<p>{text}</article>{after}") == text.strip(), tag
+    assert extraction.extract(f"<article><p>{text}</article><script>var a = 1; <p>{text}") == text.strip()
+
+
 def test_url_rules_and_templates(spark):
     cases = {"http://a.example.org/en/12?x=/es/": "example.org/en/1", "http://EXAMPLE.org/es/": "example.org/es/",
              "https://x.org/": "org/", "https://x.org": None, "http://borg/": None, "http://x.com/de/a": "com/de/", "x.org/": None, None: None}
