@@ -26,7 +26,7 @@ from depotlens.session import new_work_dir
 from depotlens.sources.tables import write_and_read
 
 BANDS, ROWS = 30, 5
-# Pairs as similar as asked for agree on no band with a chance below 1e-7 at 0.85.
+# Pairs as similar as asked for agree on no band with a chance below 1e-5 at 0.8 and 1e-7 at 0.85.
 _CHUNK = 1 << 13
 # Shingles compared in one task, about 100 MB.
 BLOCK_SHINGLES = 6_000_000
@@ -209,7 +209,7 @@ def find_links(docs: DataFrame, key: str, text: str, n: int, percent: int) -> tu
     return members, links
 
 
-def near_duplicates(docs: DataFrame, key: str, text: str, n: int = 5, percent: int = 85) -> DataFrame:
+def near_duplicates(docs: DataFrame, key: str, text: str, n: int = 5, percent: int = 80) -> DataFrame:
     """The group of near copies that each document belongs to.
 
     Two documents are linked if they share at least ``percent`` in a hundred of

@@ -26,7 +26,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs, "doc_id", "text", n=5, percent=85)
+    groups = near_duplicates.near_duplicates(docs, "doc_id", "text", n=5, percent=80)
     kept = _having(docs, groups.where("id <=> component").select(F.col("id").alias("doc_id")))
     return kept.dropDuplicates(["doc_id"])
 

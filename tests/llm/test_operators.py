@@ -293,6 +293,15 @@ def test_votes_find_bad_rules():
     assert adds[0][2] > 1 > abs(adds[2][2])
 
 
+def test_near_copies_from_four_fifths_on_are_dropped(spark, root):
+    words = [f"w{k}" for k in range(104)]
+    # 100 shingles each, of which 90 are shared: 90 of 110 are 82 %.
+    texts = [" ".join(words), " ".join(words[:94] + [f"v{k}" for k in range(10)])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.stages.keep_one_of_each(spark, docs, root).collect()] == [0]
+    assert near_duplicates.near_duplicates(docs, "doc_id", "text").where("component = 0").count() == 2
+
+
 def test_pipeline_stages(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
