@@ -27,15 +27,15 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality_rows(spark.read.parquet(table_path(root, "documents")))
 
 
-def quality_rows(docs: DataFrame) -> DataFrame:
-    """The measures and the verdict for each row of ``docs``."""
+def quality_rows(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The measures and the verdict for each row of ``docs``, beside its column ``key``."""
     spark = docs.sparkSession
-    measured = write_and_read(spark, docs.select("doc_id", quality.measures(F.col("text")).alias("m")),
+    measured = write_and_read(spark, docs.select(key, quality.measures(F.col("text")).alias("m")),
                               new_work_dir(spark, "quality"))
     failed = (F.col("m.n_words") < 50) | (100 * F.col("m.n_repeat_words") > 50 * F.col("m.n_words"))
     probability = quality.quality_probability(measured, "m")
     return (measured.withColumns({"base_failed": failed, "quality_probability": probability})
-            .select("doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
+            .select(key, "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
                     "base_failed", (~F.col("base_failed") & (F.col("quality_probability") >= 0.5)).alias("kept"),
                     "quality_probability"))
 

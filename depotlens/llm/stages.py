@@ -11,24 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.llm import decontamination, jobs, near_duplicates
-from depotlens.sources.tables import table_path
-
-
-def _having(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is among ``ids``; documents without an id go with it if it is null."""
-    return docs.join(ids.select(F.col("doc_id").alias("kept_id")), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+from depotlens.session import new_work_dir
+from depotlens.sources.tables import table_path, write_and_read
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return _having(docs, jobs.quality_rows(docs).where("kept"))
+    # Each verdict stays in the row of its document, as ids may be null or repeat.
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    return jobs.quality_rows(rows, "doc").where("kept").select("doc.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs, "doc_id", "text", n=5, percent=80)
-    kept = _having(docs, groups.where("id <=> component").select(F.col("id").alias("doc_id")))
-    return kept.dropDuplicates(["doc_id"])
+    """Keep one document of each group of near copies: the one with the smallest id, or any if none has an id."""
+    # Ids may be null or repeat, so rows are told apart by a number; it is stored, as it must not change.
+    rows = write_and_read(spark, docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")),
+                          new_work_dir(spark, "rows"))
+    groups = near_duplicates.near_duplicates(rows.select("row", "doc.text"), "row", "text", n=5, percent=80)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = (rows.select("row", "doc.doc_id").join(groups, F.col("row") == F.col("id")).groupBy("component")
+            .agg(F.min(order)["row"].alias("row")))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -302,6 +302,17 @@ def test_near_copies_from_four_fifths_on_are_dropped(spark, root):
     assert near_duplicates.near_duplicates(docs, "doc_id", "text").where("component = 0").count() == 2
 
 
+def test_documents_without_an_id_of_their_own_stay(spark, root):
+    rng = random.Random(8)
+    good = [sentence(rng, 120) for _ in range(6)]
+    rows = [(None, good[0]), (None, good[1]), (4, good[2]), (4, good[3]), (None, good[4]), (9, good[4]), (7, good[4]), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.stages.keep_one_of_each(spark, docs, root).collect()
+    assert sorted(map(str, kept)) == sorted(str(r) for r in docs.collect() if r.text != good[4] or r.doc_id == 7)
+    # Among documents without an id only the bad ones go.
+    assert {r.text for r in corpus_pipeline.stages.keep_good(spark, docs, root).collect()} == set(good[:5])
+
+
 def test_pipeline_stages(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
