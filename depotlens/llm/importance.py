@@ -38,10 +38,10 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found % BUCKETS, found // BUCKETS
 
 
-def fit(sample: DataFrame, text: str, wanted: str) -> np.ndarray:
-    """The logarithm of each bucket's ratio between wanted and all text of a sample.
+def fit(docs: DataFrame, text: str, wanted: str) -> np.ndarray:
+    """The logarithm of each bucket's ratio between wanted and all text.
 
-    ``wanted`` names a boolean column. Buckets that the sample hardly has get
+    ``wanted`` names a boolean column, null where it isn't known. Buckets that the documents hardly have get
     a ratio of 1, as does every bucket if nothing or everything is wanted.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +57,7 @@ def fit(sample: DataFrame, text: str, wanted: str) -> np.ndarray:
         yield pa.record_batch([pa.array(some), pa.array(total[0][some]), pa.array(total[1][some])],
                               names=["bucket", "seen", "good"])
 
-    found = (sample.select(sample[text].alias("text"), sample[wanted].alias("wanted"))
+    found = (docs.select(docs[text].alias("text"), docs[wanted].alias("wanted"))
              .mapInArrow(count, "bucket long, seen long, good long")
              .groupBy("bucket").agg(F.sum("seen").alias("seen"), F.sum("good").alias("good")).toArrow())  # at most BUCKETS
     seen, good = (found[c].to_numpy().astype(float) for c in ("seen", "good"))

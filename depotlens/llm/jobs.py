@@ -68,8 +68,9 @@ URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "b
 def select_by_importance(spark: SparkSession, root: str) -> DataFrame:
     """Weigh every document by how much it reads like labelled good text, and draw as many as are likely good.
 
-    Good are documents of quality 1 that aren't toxic. The models are fitted on
-    at most ``FIT_ROWS`` labelled documents; all documents are weighed.
+    Good are documents of quality 1 that aren't toxic. The model of good text is
+    fitted on those among at most ``FIT_ROWS`` labelled documents, the one of
+    text as it comes on all documents; all are weighed.
     """
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(root, "labels")).where("doc_id is not null")
@@ -77,7 +78,7 @@ def select_by_importance(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
     sample = write_and_read(spark, sample, new_work_dir(spark, "labels"))
     # At most FIT_ROWS ids.
-    ratios = importance.fit(docs.join(F.broadcast(sample), "doc_id"), "text", "good")
+    ratios = importance.fit(docs.join(F.broadcast(sample), "doc_id", "left"), "text", "good")
     share = sample.agg(F.avg(F.col("good").cast("double"))).first()[0] or 0.0
     model = spark.sparkContext.broadcast(ratios)
     weighed = docs.select("doc_id", importance.weight(F.col("text"), model).alias("log_weight"))

@@ -287,6 +287,17 @@ def test_importance_and_largest(spark):
     assert [values.where(importance.largest(values, "v", k)).count() for k in (0, 1, 700, 5_000)] == [0, 1, 700, 5_000]
 
 
+def test_good_text_is_compared_with_all_documents(spark):
+    rng = random.Random(2)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(i, sentence(rng, 40) + (" careful work" if i % 2 else " awful stuff")) for i in range(200)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    # Only good documents have labels.
+    spark.createDataFrame([(i, 1, 0) for i in range(1, 200, 2)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    weights = {r.doc_id: r.log_weight for r in jobs.select_by_importance(spark, folder).collect()}
+    assert max(w for i, w in weights.items() if i % 2 == 0) < min(w for i, w in weights.items() if i % 2)
+
+
 def test_votes_find_bad_rules():
     votes = np.array([[1, 1, 1], [-1, -1, 1], [1, 1, -1], [-1, -1, -1]])
     odds, adds = quality.estimate(votes, np.array([400.0, 100.0, 400.0, 100.0]))
