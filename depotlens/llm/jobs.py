@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.llm import decontamination, extraction, importance, mixing, near_duplicates, quality, sharding, suffix_tree, tokens, urls
+from depotlens.llm import (alignment, conversations, decontamination, extraction, importance, mixing, near_duplicates, quality,
+                           sharding, suffix_tree, tokens, urls)
 from depotlens.llm.words import count_words
 from depotlens.session import new_work_dir
 from depotlens.sources.tables import table_path, write_and_read
@@ -181,3 +182,27 @@ def token_rows(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     index = tokens.write_tokens(docs, "doc_id", "text", Path(tokenizer).read_text(), 1, path, by_word=True)
     found = tokens.find_tokens(index, docs.select("doc_id"))
     return tokens.read_tokens(found, path).withColumnRenamed("key", "doc_id")
+
+
+def repair_conversations(rows: DataFrame) -> DataFrame:
+    """Mend conversations given as ``conv_id``, ``turn``, ``role`` and ``text``: their faults, the edits and a checksum of the result."""
+    plans, ordered = conversations.plan_repairs(rows, "conv_id", "turn", "role", "text")
+    sums = conversations.checksums(conversations.repair(plans, ordered)).withColumnRenamed("key", "repaired")
+    # A conversation without any turns left has no checksum yet.
+    return plans.join(sums, F.col("key").eqNullSafe(F.col("repaired")), "left").select(
+        F.col("key").alias("conv_id"), "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document.
+
+    ``tokenizers`` is the folder with ``byte_bpe_50k.json`` and
+    ``piece_bpe_32k.model``; without it, ``TOKENIZER_DIR`` names the folder.
+    """
+    folder = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    docs = spark.read.parquet(table_path(root, "documents"))
+    found = alignment.align(docs, "doc_id", "text", (folder / "byte_bpe_50k.json").read_text(),
+                            (folder / "piece_bpe_32k.model").read_bytes())
+    return found.select(F.col("key").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
