@@ -12,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.llm import (alignment, conversations, decontamination, extraction, importance, mixing, near_duplicates, quality,
-                           sharding, suffix_tree, tokens, urls)
+from depotlens.llm import (alignment, conversations, decontamination, extraction, importance, mixing, near_duplicates, personal_data,
+                           quality, sharding, suffix_tree, tokens, urls)
 from depotlens.llm.words import count_words
 from depotlens.session import new_work_dir
 from depotlens.sources.tables import table_path, write_and_read
@@ -206,3 +206,12 @@ def align_tokenizers(spark: SparkSession, root: str, tokenizers: str | None = No
                             (folder / "piece_bpe_32k.model").read_bytes())
     return found.select(F.col("key").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
                         F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Mail and IP addresses, card and phone numbers in each document, as counts, as a checksum and with what the trees add."""
+    docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
+    found = personal_data.find_spans(docs, "text")
+    counts = [personal_data.count_kind(F.col("sure"), kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc.doc_id", *counts, F.sha2(personal_data.describe(F.col("sure")), 256).alias("base_sha256"),
+                        personal_data.describe(F.col("spans")).alias("spans"))
