@@ -67,7 +67,7 @@ CUE_REACH = 24
 FIT_SPANS = 20_000
 # Share of a kind's held-out proposals above its threshold that must be personal data.
 PRECISION = 0.98
-FEATURES = ["email", "ip", "card", "phone", "digits", "longest_group", "length", "touches_before", "touches_after",
+FEATURES = ["email", "ip", "card", "phone", "digits", "longest_group", "touches_before", "touches_after",
             "quoted", "cue", "valid"]
 
 
@@ -142,7 +142,6 @@ def _proposed(text: Column, kind: str, pattern: str) -> Column:
             # Phone numbers with and without a country code should look alike.
             "digits": F.least(_count(value, "0-9"), F.lit(20)) if kind == "card" else F.lit(0),
             "longest_group": F.least(F.coalesce(F.array_max(F.transform(runs, F.char_length)), F.lit(0)), F.lit(30)),
-            "length": F.least(F.char_length(value), F.lit(60)) if kind == "email" else F.lit(0),
             "touches_before": F.regexp_like(before, F.lit(r"[\p{L}0-9_]\z")),
             "touches_after": F.regexp_like(after, F.lit(r"[\p{L}0-9_]")),
             "quoted": F.regexp_like(before, F.lit("[\"'=:#/] ?\\z")),
@@ -214,7 +213,8 @@ def fit(found: DataFrame, most: int = FIT_SPANS) -> Judge | None:
     held_out = F.pmod("draw", F.lit(5)) == 0
     if sample.where(~held_out).select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxDepth=3, maxIter=12, seed=1, maxBins=64).fit(sample.where(~held_out))
+    # A few unusual spellings without a strict pattern aren't enough for a branch of their own.
+    model = GBTClassifier(maxDepth=3, maxIter=12, seed=1, maxBins=64, minInstancesPerNode=10).fit(sample.where(~held_out))
     judge = Judge([_tree(tree._call_java("rootNode"), weight) for tree, weight in zip(model.trees, model.treeWeights)], {})
     scores = (sample.where(held_out).select("kind", "label", judge.score(vector_to_array("features")).alias("score"))
               .groupBy("kind", "score").agg(F.sum("label").alias("good"), F.count("*").alias("all"))
