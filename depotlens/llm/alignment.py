@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +29,14 @@ from depotlens.sources.tables import write_and_read
 # How byte-level tokenizers cut a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Text bytes aligned at a time.
+BLOCK_BYTES = 2 << 20
+
 _SPACE = 32
-# Per document: tokens of both kinds, groups, windows. Then the windows of all documents, the text and the links of
-# each different window, and the linked pairs of ids with their counts.
+# Per document: tokens of both kinds, groups, windows. Then, packed, the windows of all documents, the text and the
+# links of each different window, and the linked pairs of ids with their counts.
 _BLOCK = ("block long, keys array<{key}>, n_a array<long>, n_b array<long>, n_groups array<long>, n_windows array<long>, "
-          "windows binary, texts array<string>, n_window_links binary, links binary, pairs array<long>, counts array<long>")
+          "windows binary, texts binary, n_window_links binary, links binary, pairs array<long>, counts array<long>")
 _ALIGNED = ("key {key}, groups string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long")
 
 
@@ -79,10 +83,35 @@ def pieces(model: bytes) -> Vocabulary:
     return Vocabulary(processor.encode, tokens, np.array([len(t) for t in tokens]))
 
 
-def _describe(ids: list[list[int]], closes: list[list[bool]]) -> str:
-    """The groups of one window: ids of the first tokenizer, a bar, ids of the second; groups are parted by semicolons."""
-    sides = ["".join(f"{i};" if end else f"{i}," for i, end in zip(*side)).split(";") for side in zip(ids, closes)]
-    return ";".join(f"{a}|{b}" for a, b in zip(*sides) if a)
+@lru_cache(maxsize=None)
+def _written(size: int, mark: str) -> np.ndarray:
+    """The ids below ``size`` as text, each with ``mark`` behind it."""
+    return np.array([f"{i}{mark}" for i in range(size)], object)
+
+
+def _describe(ids: list[np.ndarray], closes: list[np.ndarray], last: np.ndarray, sizes: list[int]) -> str:
+    """Write the groups of windows: ids of the first tokenizer, a bar, ids of the second. Groups are parted by
+    semicolons, windows by line ends. ``closes`` marks the last tokens of groups, ``last`` those of windows."""
+    ends = [np.flatnonzero(c) for c in closes]
+    out = np.empty(len(ids[0]) + len(ids[1]), object)
+    for k, marks in enumerate([(closes[0], "|"), (closes[1], ";")]):
+        text = np.where(marks[0], _written(sizes[k], marks[1])[ids[k]], _written(sizes[k], ",")[ids[k]])
+        if k:
+            text[last] = _written(sizes[k], "\n")[ids[k][last]]
+        # Before a token of a group stand all tokens of earlier groups, and for the second side those of the first.
+        group = np.cumsum(closes[k]) - closes[k]
+        other = np.append(0, ends[1 - k] + 1)[group + k]
+        out[np.arange(len(ids[k])) + other] = text
+    return "".join(out.tolist())
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compress 32-bit numbers byte by byte, as the high bytes of small ones are all alike."""
+    return zstandard.compress(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 def _ranges(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -126,10 +155,8 @@ def align_texts(texts: pa.Array, first: Vocabulary, second: Vocabulary) -> dict:
     window, example = number[window], example[order]
 
     some = [_ranges(begin[k][example], count[k][example]) for k in (0, 1)]
-    listed = [[ids[k][some[k]].tolist(), closes[k][some[k]].tolist()] for k in (0, 1)]
-    edges = [np.append(0, np.cumsum(count[k][example])).tolist() for k in (0, 1)]
-    texts_of = [_describe([listed[k][0][edges[k][w]:edges[k][w + 1]] for k in (0, 1)],
-                          [listed[k][1][edges[k][w]:edges[k][w + 1]] for k in (0, 1)]) for w in range(len(example))]
+    shown = _describe([ids[k][some[k]] for k in (0, 1)], [closes[k][some[k]] for k in (0, 1)],
+                      np.cumsum(count[1][example]) - 1, [len(v.tokens) for v in both])
     # Two tokens overlap in one stretch of bytes, which ends where the first of them ends.
     ends = np.union1d(end[0][some[0]], end[1][some[1]])
     linked = [ids[k][np.searchsorted(end[k], ends)] for k in (0, 1)]
@@ -141,8 +168,8 @@ def align_texts(texts: pa.Array, first: Vocabulary, second: Vocabulary) -> dict:
     edge = [np.append(0, np.cumsum(s)) for s in sizes]
     closed = np.append(0, np.cumsum(closes[0]))
     return {"n_a": sizes[0], "n_b": sizes[1], "n_groups": np.diff(closed[edge[0]]),
-            "n_windows": np.diff(np.searchsorted(begin[0], edge[0])), "windows": window.astype(np.uint32), "texts": texts_of,
-            "n_window_links": np.bincount(inside, minlength=len(example)).astype(np.uint32), "links": links.astype(np.uint32),
+            "n_windows": np.diff(np.searchsorted(begin[0], edge[0])), "windows": _pack(window), "texts": zstandard.compress(shown.encode()),
+            "n_window_links": _pack(np.bincount(inside, minlength=len(example))), "links": _pack(links),
             "pairs": pairs, "counts": counts}
 
 
@@ -159,14 +186,14 @@ def _per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for row in range(len(batch)):
             block = {name: batch[name][row] for name in batch.schema.names}
             own = {n: block[n].values.to_numpy() for n in ("n_a", "n_b", "n_groups", "n_windows")}
-            raw = {n: np.frombuffer(block[n].as_buffer(), np.uint32) for n in ("windows", "n_window_links", "links")}
+            raw = {n: _unpack(block[n].as_py()) for n in ("windows", "n_window_links", "links")}
             known = block["known"].values  # in the order of the block's pairs; null without any
             sums = {}
             for name in ("count", "best"):
                 value = known.field(name).cast(pa.int64()).to_numpy() if known is not None else np.zeros(0, np.int64)
                 in_window = _sums(value[raw["links"]], raw["n_window_links"])
                 sums[name] = _sums(in_window[raw["windows"]], own["n_windows"])
-            texts = block["texts"].values.to_pylist()
+            texts = zstandard.decompress(block["texts"].as_py()).decode().split("\n")
             edge = np.append(0, np.cumsum(own["n_windows"])).tolist()
             number = raw["windows"].tolist()
             groups = [";".join(map(texts.__getitem__, number[a:b])) for a, b in zip(edge, edge[1:])]
@@ -186,14 +213,14 @@ def align_blocks(docs: DataFrame, key: str, text: str, byte_definition: str, pie
         first, second = byte_level(given.value[0]), pieces(given.value[1])
         for batch in batches:
             at = 0
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), BLOCK_BYTES):
                 found = align_texts(part, first, second)
                 lists = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-                packed = lambda name: pa.array([found[name].tobytes()], pa.binary())
+                packed = lambda name: pa.array([found[name]], pa.binary())
                 yield pa.record_batch(
                     [pa.array([number]), lists(batch.column(0).slice(at, len(part))),
                      *(lists(pa.array(found[n], pa.int64())) for n in ("n_a", "n_b", "n_groups", "n_windows")),
-                     packed("windows"), lists(pa.array(found["texts"], pa.string())), packed("n_window_links"), packed("links"),
+                     packed("windows"), packed("texts"), packed("n_window_links"), packed("links"),
                      *(lists(pa.array(found[n], pa.int64())) for n in ("pairs", "counts"))],
                     names=[c.split()[0] for c in _BLOCK.split(", ")])
                 number, at = number + 1, at + len(part)

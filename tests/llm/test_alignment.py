@@ -53,9 +53,9 @@ def alphabet() -> list[str]:
     return out
 
 
-@pytest.mark.parametrize("slice_bytes", [1, 4 << 20])
-def test_alignment(spark, monkeypatch, slice_bytes):
-    monkeypatch.setattr(alignment, "slices", lambda texts, size=slice_bytes: _slices(texts, size))
+@pytest.mark.parametrize("block_bytes", [1, 4 << 20])
+def test_alignment(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(alignment, "BLOCK_BYTES", block_bytes)
     rng = random.Random(3)
     texts = TEXTS + [" ".join(rng.choices("the quick brown-fox jumps over unbelievable lazydogs, again. Été".split(), k=60)) for _ in range(8)]
     rows = [(None if i % 9 == 8 else i, t, "x") for i, t in enumerate(texts)]
@@ -77,12 +77,6 @@ def test_alignment(spark, monkeypatch, slice_bytes):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
 
 
-def _slices(texts, size):
-    from depotlens.llm.words import slices
-
-    return slices(texts, size)
-
-
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "id long, text string")
     assert alignment.align(docs, "id", "text", (FOLDER / "byte_bpe_50k.json").read_text(),
