@@ -43,6 +43,13 @@ BAD_NAMES = frozenset("ad ads advert adverts advertisement advertising banner br
                       "pager pagination popup promo promoted recommended related replies reply search share sharing sidebar "
                       "signup social sponsor sponsored subscribe tags toolbar widget".split())
 GOOD_NAMES = frozenset("article content entry main post story".split())
+# With one of these, a name such as "no-sidebar" or "comments-open" tells how a page is laid out, not what an element holds.
+LAYOUT_WORDS = frozenset("no not non without with has is open closed enabled disabled on off show hide left right layout".split())
+# These hold the page or its article, so no name on them speaks against what is inside.
+PAGE = frozenset(("html", "body", "main", "article"))
+# A form with more text than this for each field is a page wrapped in a form.
+TEXT_PER_FIELD = 300
+_FIELD = re.compile(r"<(?:input|select|textarea|button)\b", re.I)
 
 
 class _Block:
@@ -64,6 +71,23 @@ def _ends(html: str, name: str) -> dict[int, int]:
     return ends
 
 
+def _name_odds(element: str, attributes: str) -> float:
+    """What the class, id and role of an element say about the text in it."""
+    good = False
+    for found in _NAMES.finditer(attributes):
+        for name in (found[1] or found[2] or found[3] or "").split():
+            words = {w.lower() for w in _WORDS.findall(name)}
+            if words & BAD_NAMES and not words & LAYOUT_WORDS and element not in PAGE:
+                return -8.0
+            good |= bool(words & GOOD_NAMES)
+    return 2.0 if good else 0.0
+
+
+def _is_page(form: str) -> bool:
+    """Whether a form holds so much text that it isn't there to be filled in."""
+    return len(re.sub(r"<[^>]*+>?", "", form)) > TEXT_PER_FIELD * max(1, len(_FIELD.findall(form)))
+
+
 def _blocks(html: str) -> list[_Block]:
     """The text between elements that begin a new line, with what is known about it."""
     out: list[_Block] = []
@@ -124,10 +148,17 @@ def _blocks(html: str) -> list[_Block]:
             if name in ENCLOSING:
                 number += 1
                 attributes = found[3] or ""
-                odds = stack[-1][1] + ELEMENTS.get(name, 0.0)
+                says = ELEMENTS.get(name, 0.0)
+                if name == "header" and any(n == "article" for n, _, _ in stack):
+                    says = 0.0  # the heading of the article, not of the site
+                elif name == "form":
+                    if name not in ends:
+                        ends[name] = _ends(html, name)
+                    if _is_page(html[at:ends[name].get(found.start(), at)]):
+                        says = 0.0
+                odds = stack[-1][1] + says
                 if attributes:
-                    names = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORDS.findall(m[1] or m[2] or m[3] or "")}
-                    odds += -8.0 if names & BAD_NAMES else 2.0 if names & GOOD_NAMES else 0.0
+                    odds += _name_odds(name, attributes)
                     odds -= 20.0 if _HIDDEN.search(attributes) else 0.0
                 stack.append((name, odds, number))
     if at < len(html):
@@ -179,7 +210,7 @@ def extract(html: str) -> str:
     nodes: list[list] = []
     for block in blocks:
         # Long text is likely content, links and short lines are not.
-        odds = block.odds + min(len(block.text) / 100, 3.0) - 1.0 - 4.0 * block.linked
+        odds = block.odds + min(len(block.text) / 100, 5.0) - 1.0 - 4.0 * block.linked
         if nodes and nodes[-1][1] == block.path and (odds > 0) == (nodes[-1][0] > 0):
             nodes[-1][0] += odds
             nodes[-1][2].append(block.text)

@@ -145,15 +145,15 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
                     source.alias("source")))
 
 
-def plan_mix(docs: DataFrame) -> tuple[mixing.Mix, DataFrame]:
+def plan_mix(docs: DataFrame, key: str = "doc_id") -> tuple[mixing.Mix, DataFrame]:
     """Decide how often to take each document; also the stored sizes and sources of the documents."""
     spark = docs.sparkSession
-    items = write_and_read(spark, docs.select("doc_id", F.array("source").alias("sources"),
+    items = write_and_read(spark, docs.select(key, F.array("source").alias("sources"),
                                               count_words(F.col("text")).alias("size")), new_work_dir(spark, "mix"))
     sums = items.groupBy(F.col("sources")[0].alias("source")).agg(F.sum("size").alias("size")).collect()
     sizes = {r["source"]: r["size"] for r in sorted(sums, key=lambda r: (r["source"] is None, r["source"] or ""))}
     targets = mixing.share_out(sizes, {s: 1 + i % 3 for i, s in enumerate(sizes)}, most=3)
-    return mixing.Mix(items, "doc_id", "size", "sources", targets, most=3), items
+    return mixing.Mix(items, key, "size", "sources", targets, most=3), items
 
 
 def deal_to_shards(spark: SparkSession, root: str) -> DataFrame:

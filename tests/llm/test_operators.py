@@ -238,6 +238,20 @@ def test_main_text():
     assert extraction.extract("") == "" and isinstance(extraction.extract("<p <<a href='x>&#0;</"), str)
 
 
+def test_articles_survive_the_layout_around_them():
+    text = "A long enough paragraph of an article to read. " * 9
+    plain = " ".join([text.strip()] * 6)
+    body = f"<p>{text}" * 6
+    for name in ("no-sidebar", "comments-open", "with-banner", "has-sidebar right-sidebar"):
+        for page in (f"<body class='{name}'><article>{body}</article></body>", f"<body><div class='{name}'><article>{body}</article></div></body>",
+                     f"<body><article class='post {name}'>{body}</article></body>"):
+            assert extraction.extract(page) == plain, page[:60]
+    assert extraction.extract(f"<body><form action=/><input type=hidden><article>{body}</article><input name=q></form>") == plain
+    assert extraction.extract("<body>" + f"<p>{text}</p><div class=ad>Buy this now</div>" * 6 + "</body>") == plain
+    assert extraction.extract(f"<body><article><header><h1>Title here</h1></header>{body}</article>") == f"Title here {plain}"
+    assert extraction.extract(f"<body><article>{body}</article><div class='comments'><p>{text}</div><form>Your name <input></form>") == plain
+
+
 def test_skipped_elements_end_where_they_end():
     text = "A long enough paragraph of an article to read. " * 5
     for tag in ("<svg width='1'/>", "<math/>", "<button>", "<select>", "<object>", "<noscript>", "<svg><svg>x</svg>y</svg>",
@@ -324,6 +338,17 @@ def test_documents_without_an_id_of_their_own_stay(spark, root):
     assert {r.text for r in corpus_pipeline.stages.keep_good(spark, docs, root).collect()} == set(good[:5])
 
 
+def test_documents_without_an_id_are_mixed_one_by_one(spark, root):
+    rows = [(None if i % 10 < 7 else i, sentence(random.Random(i), 50), "s", i) for i in range(1_000)] + [(None, "a b", "t", -1)] * 900
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, times long")
+    taken = corpus_pipeline.stages.mix(spark, docs, root)
+    assert taken.columns == docs.columns
+    kept = [r.times for r in taken.where("source = 's'").distinct().collect()]
+    without = sum(i % 10 < 7 for i in kept)
+    assert 0 < without < 700 or len(kept) == 1_000
+    assert abs(without / len(kept) - 0.7) < 0.08
+
+
 def test_pipeline_stages(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
