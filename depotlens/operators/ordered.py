@@ -20,15 +20,16 @@ from pyspark.sql import functions as F
 _B = "_ord_bucket"
 
 
-def _with_bucket(df: DataFrame, order_col: str, n_buckets: int | None) -> DataFrame:
+def _with_bucket(df: DataFrame, order_col: str, n_buckets: int | None, keys: list[str] | None = None) -> DataFrame:
     """Materialise ``df`` once (a reliable checkpoint in the shared folder,
     since it is read three times) and add its order-range bucket.
 
     Spark samples the order column to cut it into ranges of about equal row
-    counts, so outlying values don't leave all others in one range.
+    counts, so outlying values don't leave all others in one range. Rows of
+    different keys may share a place in the order; the keys part them.
     """
     n = n_buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartitionByRange(n, order_col).withColumn(_B, F.spark_partition_id().cast("long")).checkpoint(eager=True)
+    return df.repartitionByRange(n, order_col, *(keys or [])).withColumn(_B, F.spark_partition_id().cast("long")).checkpoint(eager=True)
 
 
 def _key_window(keys: list[str]):
@@ -39,7 +40,7 @@ def _running(df: DataFrame, keys: list[str], order_col: str, values: dict[str, s
              inclusive: bool, n_buckets: int | None) -> DataFrame:
     """Add each output column of ``values`` as the running aggregate of the column it maps to."""
     agg = {"sum": F.sum, "max": F.max}[how]
-    d = _with_bucket(df, order_col, n_buckets)
+    d = _with_bucket(df, order_col, n_buckets, keys)
     upto = Window.currentRow if inclusive else -1
     local_w = (Window.partitionBy(*keys, _B).orderBy(order_col)
                .rowsBetween(Window.unboundedPreceding, upto))
@@ -80,7 +81,7 @@ def previous_value(df: DataFrame, keys: list[str], order_col: str, value: Column
                    out_col: str, n_buckets: int | None = None) -> DataFrame:
     """Add ``out_col``: ``value`` taken from the previous row of the same key in
     ``order_col`` order, NULL on a key's first row."""
-    d = _with_bucket(df.withColumn("_ord_val", value), order_col, n_buckets)
+    d = _with_bucket(df.withColumn("_ord_val", value), order_col, n_buckets, keys)
     local_w = Window.partitionBy(*keys, _B).orderBy(order_col)
     d = (d.withColumn("_ord_lag", F.lag("_ord_val").over(local_w))
           .withColumn("_ord_rn", F.row_number().over(local_w)))

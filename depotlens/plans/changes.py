@@ -202,14 +202,16 @@ def append_logged_rentals(spark: SparkSession, root: str, last_id: int | None =
     except AnalysisException:
         write_table(read_table(spark, root, "rental_contract"), target)
         existing = spark.read.parquet(target)
-    old = existing.select("rental_id", F.struct(*rows.columns).alias("_old"))
-    taken = rows.withColumn("_new", F.struct(*rows.columns)).join(old, "rental_id").where("not (_new <=> _old)")
+    # A rerun comes later, so the time of booking tells nothing.
+    logged = F.struct(*[c for c in rows.columns if c != "booked_at"])
+    old = existing.select("rental_id", logged.alias("_old"))
+    taken = rows.withColumn("_new", logged).join(old, "rental_id").where("not (_new <=> _old)")
     if clash := taken.select("rental_id").first():
         raise ValueError(f"rental id {clash[0]} is taken by another rental; last_id is too low")
     fresh = write_and_read(spark, rows.join(existing.select("rental_id"), "rental_id", "left_anti")
                            .select(*rows.columns), new_work_dir(spark, "fresh"))
     write_table(fresh, target, mode="append")
-    return rows
+    return spark.read.parquet(target).join(rows.select("rental_id"), "rental_id", "left_semi").select(*rows.columns)
 
 
 APPEND_LOGGED_RENTALS_SQL = """

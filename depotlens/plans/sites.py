@@ -230,28 +230,35 @@ def distribute_to_sites(spark: SparkSession, root: str, regions: list[str] | Non
 
     Sites lie at ``<out>/sites/<region>``, each a root of whole tables; rows
     that belong to no region are kept at ``<out>/remainder``. Rows are added to
-    what a site holds, and rows it already has aren't added again. Returns
+    what a site holds. A row that is already stored somewhere stays there, even if
+    its renter has moved to another region since, and what is new about that renter
+    joins it there. Returns
     (table_name, row_key, site) for all rows as read back.
     """
     regions = regions or ["North", "South"]
     out, work = out_folder(spark, "distribute_to_sites", out_dir), new_work_dir(spark, "placed")
     tables = {n: read_table(spark, root, n).dropDuplicates([KEYS[n]]) for n in ("renter", "rental_contract", "rental_payment")}
-    renters = label_fragments(tables["renter"], [(r, fold_key("region") == F.lit(r.strip().upper())) for r in regions], "_site")
-    rentals = tables["rental_contract"].join(renters.select("renter_id", "_site"), "renter_id", "left")
-    payments = tables["rental_payment"].join(rentals.select("rental_id", "_site"), "rental_id", "left")
     homes = [(r, {"root": f"{out}/sites/{quote(r, safe='')}"}) for r in regions] + [(None, {"root": f"{out}/remainder"})]
-    found = []
-    for name, placed in zip(tables, (renters, rentals, payments)):
-        key, columns = KEYS[name], tables[name].columns
-        placed = write_and_read(spark, placed, f"{work}/{name}")
+    found, placed = [], None
+    for name, table in tables.items():
+        key, columns = KEYS[name], table.columns
+        if placed is None:
+            table = label_fragments(table, [(r, fold_key("region") == F.lit(r.strip().upper())) for r in regions], "_site")
+        else:  # rentals follow their renters, payments their rentals
+            table = table.join(placed, placed.columns[0], "left")
         for region, home in homes:
-            rows = placed.where(F.col("_site").eqNullSafe(F.lit(region))).select(*columns)
             try:
-                rows = rows.join(remote_scan(spark, home, name).select(key), key, "left_anti").select(*columns)
-                rows = write_and_read(spark, rows, new_work_dir(spark, "added"))  # not read from where it is added
+                held = remote_scan(spark, home, name).select(key, F.lit(region).cast("string").alias("_at"), F.lit(True).alias("_held"))
             except AnalysisException:
-                pass  # the site has no such table yet
-            remote_append(rows, home, name)
+                continue  # the site has no such table yet
+            table = (table.join(held, key, "left").withColumn("_site", F.when(F.col("_held"), F.col("_at")).otherwise(F.col("_site")))
+                     .withColumn("_old", F.coalesce("_held", "_old") if "_old" in table.columns else F.col("_held")).drop("_at", "_held"))
+        if "_old" not in table.columns:
+            table = table.withColumn("_old", F.lit(None).cast("boolean"))
+        table = write_and_read(spark, table, f"{work}/{name}")
+        placed = table.select(key, "_site")
+        for region, home in homes:
+            remote_append(table.where(F.col("_site").eqNullSafe(F.lit(region)) & F.col("_old").isNull()).select(*columns), home, name)
             found.append(remote_scan(spark, home, name).select(
                 F.lit(name).alias("table_name"), F.col(key).alias("row_key"), F.lit(region).cast("string").alias("site")))
     return reduce(DataFrame.unionByName, found)

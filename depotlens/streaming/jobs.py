@@ -1,10 +1,9 @@
 """Streaming jobs: invoice totals, vehicle availability, rental upserts,
 validated rental ingest and daily payment totals.
 
-State that must follow arrival order (totals, statuses, the set of applied
-changes) is kept as small per-batch tables under ``<out>/state``; each batch
-reads the latest state written before it and writes its own. Nothing is
-dropped for arriving late.
+State (totals, statuses, the set of applied changes) is kept as small per-batch
+tables under ``<out>/state``; each batch reads what was written before it and
+writes its own. Nothing is dropped for arriving late.
 """
 
 from __future__ import annotations
@@ -19,9 +18,10 @@ from depotlens.operators.changes import apply_change_log, apply_last_changes, la
 from depotlens.operators.status import final_status, status_writes
 from depotlens.operators.totals import line_sums
 from depotlens.plans.checks import rental_failures
-from depotlens.plans.common import DEFAULT_DAY, out_folder
+from depotlens.plans.common import DEFAULT_DAY, free_path, out_folder
 from depotlens.sources.schemas import MONEY_SUM, SCHEMAS
-from depotlens.sources.tables import read_table
+from depotlens.sources.tables import read_table, write_and_read
+from depotlens.streaming.state import ChangeState
 
 
 def stream_source(spark: SparkSession, root: str, table: str, source_dir: str | None = None,
@@ -77,39 +77,39 @@ def stream_bill_totals(spark: SparkSession, root: str, out_dir: str | None = Non
                        source_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Keep invoice totals and their audit log current while lines arrive.
 
-    Each micro-batch acts as one statement: its lines are summed per invoice,
-    added to the running totals, and one audit row (old and new total,
-    stamped with the batch's latest line time) is appended per touched
-    invoice. Lines of unknown or NULL invoices count nowhere. Returns every
-    invoice with its current total.
+    Each micro-batch acts as one statement: it stores the sums of its own lines,
+    and one audit row (old and new total, stamped with the batch's latest line
+    time) per touched invoice. What a batch writes depends on its lines, not on
+    the number of invoices. Lines of unknown or NULL invoices count nowhere.
+    Returns every invoice with its current total.
     """
     out = out_folder(spark, "stream_bill_totals", out_dir)
     invoice = read_table(spark, root, "invoice")
-    totals_path, audit_path = f"{out}/state/totals", f"{out}/invoice_audit"
+    totals = ChangeState(f"{out}/state/totals", lambda rows: rows.groupBy("invoice_id").agg(
+        F.sum("total").cast(MONEY_SUM).alias("total")))
+    none = F.lit(0).cast(MONEY_SUM)
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
         sums = line_sums(batch).join(invoice.select("invoice_id"), "invoice_id", "left_semi")
+        new = totals.add(sums.select("invoice_id", F.coalesce("line_sum", none).cast(MONEY_SUM).alias("total")), epoch)
         stamp = batch.agg(F.max("updated_at")).scalar()
-        prev = _latest(s, totals_path, before=epoch)
-        if prev is None:
-            prev = s.createDataFrame([], f"invoice_id long, total {MONEY_SUM.simpleString()}")
-        j = prev.join(sums, "invoice_id", "full_outer")
-        old = F.coalesce(F.col("total"), F.lit(0).cast(MONEY_SUM))
-        new = (old + F.coalesce(F.col("line_sum"), F.lit(0))).cast(MONEY_SUM)
-        nxt = j.select("invoice_id", old.alias("old_total"), new.alias("new_total"),
-                       F.col("line_count").isNotNull().alias("_touched"))
-        _put(nxt.select("invoice_id", F.col("new_total").alias("total")), totals_path, epoch)
-        audit = nxt.where("_touched").select("invoice_id", "old_total", "new_total", stamp.alias("changed_at"))
-        _put(audit, audit_path, epoch)
+        before = totals.read(s, epoch)
+        if before is None:
+            before = new.limit(0)
+        old = F.coalesce(F.col("old.total"), none)
+        audit = new.alias("new").join(before.alias("old"), "invoice_id", "left").select(
+            "invoice_id", old.alias("old_total"), (old + F.col("new.total")).cast(MONEY_SUM).alias("new_total"),
+            stamp.alias("changed_at"))
+        _put(audit, f"{out}/invoice_audit", epoch)
 
     lines = stream_source(spark, root, "invoice_line", source_dir, max_files)
     _run(lines.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")
-    current = _latest(spark, totals_path)
+    current = totals.read(spark)
     if current is None:
         current = spark.createDataFrame([], f"invoice_id long, total {MONEY_SUM.simpleString()}")
     return (invoice.select("invoice_id").join(current, "invoice_id", "left")
-            .select("invoice_id", F.coalesce("total", F.lit(0).cast(MONEY_SUM)).cast(MONEY_SUM).alias("total")))
+            .select("invoice_id", F.coalesce("total", none).cast(MONEY_SUM).alias("total")))
 
 
 STREAM_BILL_TOTALS_SQL = """
@@ -173,33 +173,27 @@ def stream_rental_upserts(spark: SparkSession, root: str, out_dir: str | None =
     """Keep the rental table current by upserting and deleting rows as changes
     arrive.
 
-    The state is each changed rental's last change by seq; merging a batch
-    keeps the later of the two per rental, which is order-free, so re-sent
-    and late changes give the same table. Each batch then writes the next
-    version of the rental table: the stored rows merged with that state.
+    Each batch stores the last change, by seq, of the rentals it touches. Of
+    several changes of a rental the latest by seq counts, whatever the order of
+    arrival, so re-sent and late changes give the same table. The table is the
+    stored one with these changes merged in, which costs a read, not a write of
+    all rentals for each batch. Returns it as stored at the end of the run.
     """
     out = out_folder(spark, "stream_rental_upserts", out_dir)
     stored = read_table(spark, root, "rental_contract").dropDuplicates(["rental_id"])
-    state_path, table_path = f"{out}/state/last_change", f"{out}/rental_contract"
+    latest = F.max_by(F.struct("last_seq", "last_op", "last_after"), "last_seq").alias("_l")
+    changes = ChangeState(f"{out}/state/last_change", lambda rows: rows.groupBy("rental_id").agg(latest).select("rental_id", "_l.*"))
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        s = batch.sparkSession
         last = last_change_per_rental(batch.dropDuplicates(["seq"]))
-        prev = _latest(s, state_path, before=epoch)
-        if prev is not None:
-            both = prev.unionByName(last)
-            last = both.groupBy("rental_id").agg(
-                F.max("last_seq").alias("last_seq"),
-                F.max_by(F.struct("last_op", "last_after"), "last_seq").alias("_l")).select(
-                "rental_id", "last_seq", F.col("_l.last_op").alias("last_op"),
-                F.col("_l.last_after").alias("last_after"))
-        _put(last, state_path, epoch)
-        _put(apply_last_changes(stored, s.read.parquet(f"{state_path}/epoch={epoch}")), table_path, epoch)
-
-    changes = stream_source(spark, root, "rental_change", source_dir, max_files)
-    _run(changes.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")
-    current = _latest(spark, table_path)
-    return stored if current is None else current
+        changes.add(last.select("rental_id", "last_seq", "last_op", "last_after"), epoch)
+
+    source = stream_source(spark, root, "rental_change", source_dir, max_files)
+    _run(source.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")
+    last = changes.read(spark)
+    if last is None:
+        return stored
+    return write_and_read(spark, apply_last_changes(stored, last), free_path(spark, f"{out}/rental_contract"))
 
 
 # ---------------------------------------------------------------- validated ingest

@@ -51,7 +51,8 @@ def test_other_invoices_keep_their_totals(spark, table_root, out):
 def test_appending_again_adds_nothing(spark, small_root, out):
     changes.append_logged_rentals(spark, small_root, out_dir=out)
     before = spark.read.parquet(f"{out}/rental_contract").count()
-    changes.append_logged_rentals(spark, small_root, out_dir=out)
+    # Real reruns come later.
+    changes.append_logged_rentals(spark, small_root, as_of=dt.datetime(2026, 2, 3), out_dir=out)
     assert spark.read.parquet(f"{out}/rental_contract").count() == before
     low = read_table(spark, small_root, "rental_contract").agg(F.min("rental_id")).first()[0] - 1
     with pytest.raises(ValueError, match="taken"):
@@ -83,3 +84,9 @@ def test_an_outlier_leaves_ranges_balanced(spark):
     rows = spark.range(20_000).union(spark.createDataFrame([(10**15,)], "id long"))
     sizes = [r["count"] for r in _with_bucket(rows, "id", 8).groupBy(_B).count().collect()]
     assert len(sizes) == 8 and max(sizes) < 5_000
+
+
+def test_keys_part_rows_with_the_same_place(spark):
+    rows = spark.range(20_000).selectExpr("id", "0 as place", "1 as n")
+    sizes = [r["count"] for r in _with_bucket(rows, "place", 8, ["id"]).groupBy("_ord_bucket").count().collect()]
+    assert max(sizes) < 5_000

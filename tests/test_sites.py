@@ -10,10 +10,11 @@ import pytest
 
 from depotlens.plans import changes, checks, clinics, estimates, sites
 from depotlens.plans.sql_common import ACCEPTED_RENTALS_SQL
+from depotlens.sources.schemas import SCHEMAS
 from depotlens.sources.sites import remote_append, remote_scan
 from depotlens.sources.tables import read_table
 from tests.reference import duckdb_rows
-from tests.seed import BOOKED, JOBS, RENTALS, RENTERS, STAFF, VEHICLES
+from tests.seed import BOOKED, JOBS, RENTALS, RENTERS, STAFF, VEHICLES, write_seed
 
 
 @pytest.fixture()
@@ -44,6 +45,21 @@ def test_sites_hold_each_row_once(spark, small_root, out):
         assert both.exceptAll(source).isEmpty() and source.exceptAll(both).isEmpty()
 
 
+def test_a_renter_who_moved_stays_at_one_site(spark, table_root, out):
+    write_seed(table_root)
+    sites.distribute_to_sites(spark, table_root.root, out_dir=out)
+    moved = [(*r[:5], "South" if r[0] == 1 else r[5]) for r in RENTERS]
+    new = (99, 1, 1, 3, dt.date(2025, 12, 1), dt.date(2025, 12, 2), D("60.00"), BOOKED)
+    later = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, rows in (("renter", moved), ("rental_contract", [*[(*r, BOOKED) for r in RENTALS], new])):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{later}/{name}.parquet")
+    spark.read.parquet(f"{table_root.root}/rental_payment.parquet").write.parquet(f"{later}/rental_payment.parquet")
+    placed = sites.distribute_to_sites(spark, later, out_dir=out).collect()
+    assert len({(r.table_name, r.row_key) for r in placed}) == len(placed) == len(RENTERS) + 2 * len(RENTALS) + 1
+    # Renter 1 with old and new rentals is still in the North.
+    assert {r.site for r in placed if (r.table_name, r.row_key) in {("renter", 1), ("rental_contract", 1), ("rental_contract", 99)}} == {"North"}
+
+
 def test_recovery_keeps_or_drops_whole_transactions(spark, small_root, out):
     pay = read_table(spark, small_root, "rental_payment").dropDuplicates(["payment_id"])
     rental = read_table(spark, small_root, "rental_contract").dropDuplicates(["rental_id"])

@@ -4,12 +4,13 @@ equal their batch forms."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 from decimal import Decimal as D
 
 from depotlens.plans import changes, checks
 from depotlens.sources.schemas import IMAGE_FIELDS, SCHEMAS
-from depotlens.streaming import jobs
+from depotlens.streaming import jobs, state
 from tests.seed import BOOKED, RENTALS, write_seed
 
 
@@ -90,3 +91,27 @@ def test_daily_payments_stream_counts_each_payment_once(spark, table_root):
            jobs.stream_daily_payments(spark, table_root.root, out_dir=out, source_dir=src, max_files=1).collect()}
     assert got == {("site_hq", dt.date(2025, 3, 1)): (2, D("15")), ("site_north", dt.date(2025, 3, 2)): (1, D("-2")),
                    ("site_hq", late[3].date()): (1, D("7"))}
+
+
+def test_invoice_totals_are_stored_as_changes(spark, table_root, monkeypatch):
+    """Many small batches give the plain sums, write only what they touch, and survive a merge that was cut off."""
+    monkeypatch.setattr(state.ChangeState.__init__, "__defaults__", (2,))
+    table_root("invoice", [(i, None) for i in range(50)])
+    src, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    t, sums = dt.datetime(2025, 3, 1), {i: D(0) for i in range(50)}
+    for k in range(7):
+        if k == 5:
+            # A merge that stopped before it was complete.
+            spark.range(3).write.parquet(f"{out}/state/totals/base-4")
+            os.remove(f"{out}/state/totals/base-4/_SUCCESS")
+        rows = [(k % 3, D(k + 1), t), (k % 3, D(k + 1), t), (40 + k, D(-1), t), (99, D(5), t), (None, D(5), t), (1, None, t)]
+        _append(spark, src, "invoice_line", rows)
+        for i, amount, _ in rows:
+            if i in sums and amount is not None:
+                sums[i] += amount
+        got = jobs.stream_bill_totals(spark, table_root.root, out_dir=out, source_dir=src, max_files=1)
+        assert {r.invoice_id: r.total for r in got.collect()} == sums
+    written = [spark.read.parquet(f"{out}/state/totals/changes-{k}").count() for k in range(7)]
+    assert max(written) <= 3 and os.path.exists(f"{out}/state/totals/base-4/_SUCCESS")
+    audit = spark.read.parquet(f"{out}/invoice_audit").where("invoice_id = 0").orderBy("epoch").collect()
+    assert [(a.old_total, a.new_total) for a in audit] == [(0, 2), (2, 10), (10, 24)]
