@@ -76,3 +76,19 @@ def keep_first(ranges: DataFrame, key: str, start: str, end: str, order: Column)
     kept = F.aggregate("rows", F.array().cast(kind), lambda kept, r: F.when(F.exists(kept, lambda k: share(k, r)), kept).otherwise(
         F.concat(kept, F.array(r))))
     return calendar.select("key", F.explode(kept).alias("r")).select("key", "r.start", "r.end", "r.order")
+
+
+def merge_ranges(ranges: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """The longest stretches of days that the ranges of each ``key`` cover together, as ``key``, ``start`` and ``end``.
+
+    Ranges that overlap or follow on the next day are one stretch. Of those that
+    start on one day only the longest matters, so a key needs no more rows than
+    its calendar has days. Rows with nulls, or that end before they start, cover nothing.
+    """
+    longest = (ranges.where(F.col(key).isNotNull() & (F.col(end) >= F.col(start)))
+               .groupBy(F.col(key).alias("key"), F.col(start).alias("start")).agg(F.max(end).alias("end")))
+    by_start = Window.partitionBy("key").orderBy("start")
+    upto = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = longest.withColumn("fresh", F.coalesce((F.datediff("start", upto) > 1).cast("int"), F.lit(1)))
+    return (fresh.withColumn("stretch", F.sum("fresh").over(by_start)).groupBy("key", "stretch")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("stretch"))

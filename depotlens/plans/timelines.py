@@ -7,18 +7,24 @@ holding a third of all rows isn't a single task.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotlens.operators.changes import applicable, distinct_changes, image_of
+from depotlens.operators.intervals import merge_ranges, overlaps
 from depotlens.operators.ordered import previous_value, running_sums
 from depotlens.plans.checks import prescription_failures
-from depotlens.plans.common import accepted_rentals_at
+from depotlens.plans.common import accepted_rentals_at, free_path, out_folder
 from depotlens.plans.sql_common import ACCEPTED_RENTALS_SQL
+from depotlens.session import new_work_dir
 from depotlens.sources.schemas import IMAGE_FIELDS
-from depotlens.sources.tables import drop_copies, read_table
+from depotlens.sources.tables import drop_copies, read_table, write_and_read, write_table
+
+# No vehicle is free after this day.
+LAST_DAY = dt.date(9999, 12, 31)
 
 
 def vehicle_idle_periods(spark: SparkSession, root: str) -> DataFrame:
@@ -182,3 +188,38 @@ SELECT patient_id, medicine, any_value(n.n) AS courses, CAST(any_value(m.peak) A
 FROM x JOIN m USING (patient_id, medicine) JOIN n USING (patient_id, medicine) WHERE x.dose = m.peak
 GROUP BY patient_id, medicine
 """
+
+
+def clear_service_clashes(spark: SparkSession, root: str, as_of: dt.date | None = None, out_dir: str | None = None) -> DataFrame:
+    """Move service jobs that fall on rented days of their vehicle to the first free day after.
+
+    Jobs before ``as_of`` (default: the earliest job) are done and stay. A vehicle
+    that is never free again keeps its job's date, reported as a null new date.
+    Stores the next job table and returns the clashing jobs with both dates.
+    """
+    out = out_folder(spark, "clear_service_clashes", out_dir)
+    job = read_table(spark, root, "service_job")
+    taken = merge_ranges(accepted_rentals_at(spark, root), "vehicle_id", "start_date", "end_date")
+    taken = write_and_read(spark, taken.toDF("vehicle_id", "first_day", "last_day"), new_work_dir(spark, "taken"))
+    open_ = job if as_of is None else job.where(F.col("job_date") >= F.lit(as_of))
+    # One row for each vehicle and day with jobs.
+    days = open_.select("vehicle_id", F.col("job_date").alias("first_day"), F.col("job_date").alias("last_day")).distinct()
+    free = F.when(F.col("b.last_day") < F.lit(LAST_DAY), F.date_add("b.last_day", 1))
+    clashes = overlaps(days, taken, "vehicle_id", "first_day", "last_day").select(
+        F.col("a.vehicle_id").alias("_vehicle"), F.col("a.first_day").alias("_day"), free.alias("_free"), F.lit(True).alias("_clash"))
+    moved = job.join(clashes, (F.col("vehicle_id") == F.col("_vehicle")) & (F.col("job_date") == F.col("_day")), "left")
+    moved = write_and_read(spark, moved, new_work_dir(spark, "moved"))
+    write_table(moved.withColumn("job_date", F.coalesce("_free", "job_date")).select(*job.columns), free_path(spark, f"{out}/service_job"))
+    return moved.where("_clash").select("job_id", "vehicle_id", F.col("job_date").alias("old_date"), F.col("_free").alias("new_date"))
+
+
+CLEAR_SERVICE_CLASHES_SQL = f"""
+WITH {ACCEPTED_RENTALS_SQL},
+f AS (SELECT vehicle_id, start_date AS s, end_date AS e, coalesce(start_date > max(end_date) OVER (
+        PARTITION BY vehicle_id ORDER BY start_date, end_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + 1, true) AS fresh
+      FROM accepted),
+g AS (SELECT *, sum(CAST(fresh AS INT)) OVER (PARTITION BY vehicle_id ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS stretch FROM f),
+p AS (SELECT vehicle_id, min(s) AS s, max(e) AS e FROM g GROUP BY vehicle_id, stretch)
+SELECT j.job_id, j.vehicle_id, j.job_date AS old_date, CASE WHEN p.e < DATE '9999-12-31' THEN p.e + 1 END AS new_date
+FROM service_job j JOIN p ON p.vehicle_id = j.vehicle_id AND j.job_date BETWEEN p.s AND p.e
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.operators.changes import apply_change_log, apply_last_changes, last_change_per_rental
+from depotlens.operators.intervals import merge_ranges
 from depotlens.operators.status import final_status, status_writes
 from depotlens.operators.totals import line_sums
 from depotlens.plans.checks import rental_failures
@@ -165,6 +166,56 @@ def stream_vehicle_status(spark: SparkSession, root: str, as_of: dt.date = DEFAU
     return latest if latest is not None else vehicle
 
 
+def stream_vehicle_returns(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_DAY, out_dir: str | None = None,
+                           source_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """The days on which vehicles are taken and become free again, kept current while rental changes arrive.
+
+    Each batch works out the taken stretches of the vehicles it touches anew and
+    stores only those; the first one takes in all stored rentals. A stretch
+    carries its last day, so a vehicle is free on the day after without any
+    further change: a later run with another ``as_of`` reports it even if nothing
+    has arrived. Returns the switches up to and including ``as_of``.
+    """
+    out = out_folder(spark, "stream_vehicle_returns", out_dir)
+    stored = read_table(spark, root, "rental_contract").dropDuplicates(["rental_id"])
+    latest = F.max_by(F.struct("last_seq", "last_op", "last_after"), "last_seq").alias("_l")
+    changes = ChangeState(f"{out}/state/last_change", lambda rows: rows.groupBy("rental_id").agg(latest).select("rental_id", "_l.*"))
+    newest = F.max_by(F.struct("batch", "stretches"), "batch").alias("_n")
+    taken = ChangeState(f"{out}/state/taken", lambda rows: rows.groupBy("vehicle_id").agg(newest).select("vehicle_id", "_n.*"))
+
+    def stretches(rentals: DataFrame) -> DataFrame:
+        merged = merge_ranges(rentals, "vehicle_id", "start_date", "end_date")
+        # No longer than the vehicle's calendar.
+        return merged.groupBy(F.col("key").alias("vehicle_id")).agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
+
+    def per_batch(batch: DataFrame, epoch: int) -> None:
+        s = batch.sparkSession
+        before = changes.read(s, epoch)
+        new = changes.add(last_change_per_rental(batch.dropDuplicates(["seq"])).select(
+            "rental_id", "last_seq", "last_op", "last_after"), epoch)
+        rentals = apply_last_changes(stored, changes.read(s, epoch + 1))
+        if before is None:
+            # Vehicles that lose their only rental have nothing to correct yet.
+            taken.add(stretches(rentals).select("vehicle_id", F.lit(epoch).alias("batch"), "stretches"), epoch)
+            return
+        # The vehicles that the batch's rentals were on before and are on now.
+        known = apply_last_changes(stored, before).join(new.select("rental_id"), "rental_id", "left_semi")
+        touched = known.select("vehicle_id").union(new.select("last_after.vehicle_id")).where("vehicle_id is not null").distinct()
+        found = stretches(rentals.join(touched, "vehicle_id", "left_semi"))
+        taken.add(touched.join(found, "vehicle_id", "left").select("vehicle_id", F.lit(epoch).alias("batch"), "stretches"), epoch)
+
+    source = stream_source(spark, root, "rental_change", source_dir, max_files)
+    _run(source.writeStream.foreachBatch(per_batch), f"{out}/_checkpoint")
+    current = taken.read(spark)
+    if current is None:
+        current = stretches(stored)
+    day, free = F.col("s.start"), F.date_add("s.end", 1)
+    switches = F.array(F.struct(day.alias("changed_on"), F.lit("Unavailable").alias("status")),
+                       F.struct(free.alias("changed_on"), F.lit("Available").alias("status")))
+    return (current.select("vehicle_id", F.explode("stretches").alias("s")).select("vehicle_id", F.explode(switches).alias("x"))
+            .select("vehicle_id", "x.*").where(F.col("changed_on") <= F.lit(as_of)))
+
+
 # ---------------------------------------------------------------- rental upserts
 
 
@@ -307,3 +358,14 @@ def _reference_sql():
 # The upserted rental table equals the change log applied in one batch, and
 # the streamed clean table equals the batch clean-rental result.
 STREAM_RENTAL_UPSERTS_SQL, STREAM_RENTAL_INGEST_SQL = _reference_sql()
+
+STREAM_VEHICLE_RETURNS_SQL = f"""
+WITH rentals AS ({STREAM_RENTAL_UPSERTS_SQL}),
+t AS (SELECT vehicle_id, start_date AS s, end_date AS e FROM rentals WHERE vehicle_id IS NOT NULL AND end_date >= start_date),
+f AS (SELECT *, coalesce(s > max(e) OVER (PARTITION BY vehicle_id ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + 1,
+                         true) AS fresh FROM t),
+g AS (SELECT *, sum(CAST(fresh AS INT)) OVER (PARTITION BY vehicle_id ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS stretch FROM f),
+p AS (SELECT vehicle_id, min(s) AS s, max(e) AS e FROM g GROUP BY vehicle_id, stretch),
+x AS (SELECT vehicle_id, s AS changed_on, 'Unavailable' AS status FROM p UNION ALL SELECT vehicle_id, e + 1, 'Available' FROM p)
+SELECT * FROM x WHERE changed_on <= DATE '{DEFAULT_DAY}'
+"""

@@ -8,9 +8,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from depotlens.operators.intervals import _level, _nodes, keep_first, overlaps
-from depotlens.plans import checks
-from tests.seed import STAFF
+from depotlens.operators.intervals import _level, _nodes, keep_first, merge_ranges, overlaps
+from depotlens.plans import checks, timelines
+from tests.seed import BOOKED, RENTALS, RENTERS, STAFF, VEHICLES
 
 DAY = dt.date(2025, 1, 1)
 FOREVER = dt.date(9999, 12, 31)
@@ -87,3 +87,34 @@ def test_double_bookings(spark, table_root):
     assert spark.read.parquet(f"{out}/rental_kept").count() == sum(by is None for by in expected.values())
     refused = spark.read.parquet(f"{out}/rental_refused")
     assert refused.columns[-1] == "blocked_by" and refused.count() == sum(by is not None for by in expected.values())
+
+
+def test_merged_ranges(spark):
+    rows = ranges(random.Random(9), 300)
+    got = {(r.key, r.start, r.end) for r in merge_ranges(spark.createDataFrame(rows, "i long, k long, s date, e date"), "k", "s", "e").collect()}
+    expected = set()
+    for key in {r[1] for r in rows}:
+        at = None
+        for _, _, start, end in sorted((r for r in rows if r[1] == key and r[2] <= r[3]), key=lambda r: r[2:]):
+            if at and (start - at[1]).days <= 1:
+                at = (at[0], max(at[1], end))
+            else:
+                expected |= {(key, *at)} if at else set()
+                at = (start, end)
+        expected.add((key, *at))
+    assert got == expected
+
+
+def test_jobs_move_to_free_days(spark, table_root):
+    table_root("depot_staff", STAFF)
+    table_root("renter", RENTERS)
+    table_root("fleet_vehicle", [(*v, "Available") for v in VEHICLES])
+    table_root("rental_contract", [(*r, BOOKED) for r in RENTALS])
+    job = lambda i, vehicle, day: (i, vehicle, 2, day, Decimal(5), None)
+    table_root("service_job", [job(1, 1, dt.date(2025, 9, 1)), job(2, 1, dt.date(2025, 9, 5)), job(3, 1, dt.date(2025, 9, 6)),
+                               job(4, 2, dt.date(2025, 9, 15)), job(5, 99, dt.date(2025, 9, 1))])
+    out = f"{table_root.root}/out"
+    got = timelines.clear_service_clashes(spark, table_root.root, as_of=dt.date(2025, 9, 2), out_dir=out).collect()
+    assert {(r.job_id, r.new_date) for r in got} == {(2, dt.date(2025, 9, 6)), (4, dt.date(2025, 9, 19))}
+    dates = {r.job_id: r.job_date for r in spark.read.parquet(f"{out}/service_job").collect()}
+    assert dates == {1: dt.date(2025, 9, 1), 2: dt.date(2025, 9, 6), 3: dt.date(2025, 9, 6), 4: dt.date(2025, 9, 19), 5: dt.date(2025, 9, 1)}

@@ -9,7 +9,7 @@ from decimal import Decimal as D
 import pytest
 
 from depotlens.plans import changes, checks, clinics, estimates, sites
-from depotlens.plans.sql_common import ACCEPTED_RENTALS_SQL
+from depotlens.plans.sql_common import ACCEPTED_JOBS_SQL, ACCEPTED_RENTALS_SQL
 from depotlens.sources.schemas import SCHEMAS
 from depotlens.sources.sites import remote_append, remote_scan
 from depotlens.sources.tables import read_table
@@ -138,3 +138,15 @@ def test_closed_day_agrees_with_its_parts(spark, small_root, out):
         for stored in (name, f"{name}_2"):
             table = spark.read.parquet(f"{out}/{stored}")
             assert table.exceptAll(whole).isEmpty() and table.count() == whole.count()
+
+
+def test_vehicles_serviced_in_any_period(spark, data_dir, out):
+    root = f"{data_dir}/sf0.01"
+    got = {(r.from_month, r.to_month): r for r in estimates.maintenance_by_period(spark, root, out_dir=out).collect()}
+    _, months = duckdb_rows(root, f"""WITH {ACCEPTED_JOBS_SQL}, m AS (SELECT DISTINCT CAST(date_trunc('month', job_date) AS DATE) AS m FROM jobs)
+        SELECT a.m, b.m, count(*), sum(cost), count(DISTINCT vehicle_id) FROM m a JOIN m b ON a.m <= b.m
+        JOIN jobs ON date_trunc('month', job_date) BETWEEN a.m AND b.m GROUP BY 1, 2""")
+    assert len(got) == len(months) > 100
+    for first, last, jobs, cost, vehicles in months:
+        r = got[first, last]
+        assert (r.job_count, r.total_cost) == (jobs, cost) and abs(r.vehicles - vehicles) <= 0.05 * vehicles

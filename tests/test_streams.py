@@ -115,3 +115,20 @@ def test_invoice_totals_are_stored_as_changes(spark, table_root, monkeypatch):
     assert max(written) <= 3 and os.path.exists(f"{out}/state/totals/base-4/_SUCCESS")
     audit = spark.read.parquet(f"{out}/invoice_audit").where("invoice_id = 0").orderBy("epoch").collect()
     assert [(a.old_total, a.new_total) for a in audit] == [(0, 2), (2, 10), (10, 24)]
+
+
+def test_vehicles_come_back_without_a_change(spark, table_root):
+    """Late and repeated changes correct earlier days, and time alone frees a vehicle."""
+    write_seed(table_root)
+    src, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    run = lambda day: {(r.vehicle_id, r.changed_on.isoformat(), r.status[0]) for r in jobs.stream_vehicle_returns(
+        spark, table_root.root, as_of=day, out_dir=out, source_dir=src, max_files=1).collect()}
+    _append(spark, src, "rental_change", LOG[3:])
+    assert (3, "2025-08-20", "U") not in run(dt.date(2025, 10, 4))  # its rental was deleted
+    _append(spark, src, "rental_change", LOG[:3])
+    _append(spark, src, "rental_change", [LOG[1], LOG[4]])
+    early, late = run(dt.date(2025, 10, 7)), run(dt.date(2025, 10, 8))
+    # Rental 7 moved from vehicle 1 to vehicle 4 and ends on 7 October.
+    assert late - early == {(4, "2025-10-08", "A")}
+    assert {x for x in late if x[0] in (1, 5)} == {
+        (1, "2025-09-01", "U"), (1, "2025-09-06", "A"), (5, "2025-09-01", "U"), (5, "2025-09-04", "A"), (5, "2025-10-05", "U"), (5, "2025-10-06", "A")}
