@@ -44,11 +44,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have their target weights."""
-    # Each document without an id is drawn on its own; the numbers are stored, as they must not change.
-    own = F.coalesce(F.col("doc_id").cast("string"), F.format_string("row %d", F.monotonically_increasing_id()))
-    rows = write_and_read(spark, docs.select(own.alias("drawn"), "source", "text", F.struct("*").alias("doc")), new_work_dir(spark, "rows"))
-    mixed, _ = jobs.plan_mix(rows.select("drawn", "source", "text"), "drawn")
-    taken = mixed.apply(rows.select("drawn", "doc"), F.array("doc.source"), "times")
+    # Documents without an id are drawn by their text, so that only equal ones go together.
+    drawn = F.coalesce(F.col("doc_id").cast("string"), F.format_string("text %d", F.xxhash64("text"))).alias("drawn")
+    mixed, _ = jobs.plan_mix(docs.select(drawn, "source", "text"), "drawn")
+    taken = mixed.apply(docs.select(drawn, F.struct("*").alias("doc")), F.array("doc.source"), "times")
     return taken.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("doc.*")
 
 
