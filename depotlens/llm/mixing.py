@@ -6,14 +6,15 @@ each source should supply. Repeating text costs more each time, so the flow
 repeats as little as it can. Then seeded draws choose the documents that get
 one copy more than others of their pattern.
 
-Only sums leave the executors: per pattern, per range of draws, and at last
-the few documents around the point where a source has enough.
+Only sums leave the executors: per pattern, per range of draws, and two kinds
+of documents that are few: those so long that a source could miss its target by
+them, which are placed first, and those around the point where it has enough.
 """
 
 from __future__ import annotations
 
-from collections import deque
-from dataclasses import dataclass
+from collections import Counter, deque
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,7 +94,7 @@ def route(patterns: dict[str, tuple[int, list]], quotas: dict, most: int) -> dic
 @dataclass
 class Cell:
     """Documents of one pattern that serve one source: all get ``copies``, those drawn below ``low``
-    one more, and those in ``chosen`` as many as they are listed."""
+    one more; ``single`` has the draws of documents placed one by one, with their copies."""
 
     pattern: str
     source: object
@@ -102,7 +103,7 @@ class Cell:
     copies: int = 0
     low: int = 0
     bits: int = DRAW_BITS
-    chosen: tuple[int, ...] = ()
+    single: dict[int, int] = field(default_factory=dict)
 
 
 def pattern_of(sources: Column) -> Column:
@@ -129,6 +130,25 @@ def _fill(rows: list[tuple[int, int]], wanted: int, most: int) -> tuple[int, ...
     return (*chosen, draw) if size and size - left < left else tuple(chosen)
 
 
+def _place_long(rows: list[tuple[int, int]], wanted: int, others: int, most: int) -> set[int]:
+    """The draws of the long documents that are taken once more.
+
+    They supply about their share of what is wanted, so that the ``others``, of
+    that total size, can supply the rest. If those can't, even ``most`` times
+    each, one more long document is taken where that comes nearer.
+    """
+    share = wanted * (long := sum(size for _, size in rows)) / (long + others)
+    chosen, taken = set(), 0
+    for draw, size in sorted(rows):
+        if taken < share and taken + size <= wanted:
+            chosen.add(draw)
+            taken += size
+    size, draw = min(((size, draw) for draw, size in rows if draw not in chosen), default=(0, 0))
+    if size and taken + size - wanted < wanted - taken - most * others:
+        chosen.add(draw)
+    return chosen
+
+
 class Mix:
     """How often each document is taken.
 
@@ -158,32 +178,35 @@ class Mix:
                 self.cells.append(Cell(r["pattern"], s, upto / total if total else 1.0, n))
         self._choose(items, most)
 
-    def _cells(self, docs: DataFrame, pattern: Column, cells: list[tuple[int, Cell]]) -> DataFrame:
-        """Add the struct ``cell`` to rows; those of no cell get null."""
-        rows = [(i, c.pattern, c.upper, c.copies, c.low, c.bits, list(c.chosen)) for i, c in cells]
-        table = self.spark.createDataFrame(
-            rows, "i int, cell_pattern string, upper double, copies int, low long, bits int, chosen array<long>")
+    def _cells(self, docs: DataFrame, pattern: Column) -> DataFrame:
+        """Add the struct ``cell`` to rows; those of no cell get null. ``single_times`` is set for those placed one by one."""
+        rows = [(i, c.pattern, c.upper, c.copies, c.low, c.bits) for i, c in enumerate(self.cells)]
+        table = self.spark.createDataFrame(rows, "i int, cell_pattern string, upper double, copies int, low long, bits int")
         table = table.groupBy("cell_pattern").agg(F.sort_array(F.collect_list(
-            F.struct("upper", "i", "copies", "low", "bits", "chosen"))).alias("cells"))
+            F.struct("upper", "i", "copies", "low", "bits"))).alias("cells"))
+        single = self.spark.createDataFrame([(i, draw, n) for i, c in enumerate(self.cells) for draw, n in c.single.items()],
+                                            "single_cell int, single_draw long, single_times int")
         side = _draw(docs[self.key], self.seed, "source") / F.lit(float(1 << DRAW_BITS))
-        # A few rows for each pattern.
+        # A few rows for each pattern, and at most 2 * TAIL_ROWS documents for each cell.
         return (docs.withColumns({"cell_side": side, "cell_draw": _draw(docs[self.key], self.seed, "copy")})
                 .join(F.broadcast(table), pattern == F.col("cell_pattern"), "left")
                 .withColumn("cell", F.expr("filter(cells, c -> cell_side < c.upper)[0]"))
-                .drop("cells", "cell_side", "cell_pattern"))
+                .drop("cells", "cell_side", "cell_pattern")
+                .join(F.broadcast(single), (F.col("cell.i") == F.col("single_cell")) & (F.col("cell_draw") == F.col("single_draw")), "left")
+                .drop("single_cell", "single_draw"))
 
     def _choose(self, items: DataFrame, most: int) -> None:
         """Find the draw up to which each cell's documents get a further copy."""
-        every = list(enumerate(self.cells))
-        sums = {r["i"]: r for r in self._cells(items, items["pattern"], every).groupBy("cell.i").agg(
+        sums = {r["i"]: r for r in self._cells(items, items["pattern"]).groupBy("cell.i").agg(
             F.sum("size").alias("size"), F.count("*").alias("n")).collect() if r["i"] is not None}
-        counts = {}
-        for i, cell in every:
+        counts, sizes = {}, {}
+        for i, cell in enumerate(self.cells):
             size = sums[i]["size"] if i in sums else 0
             cell.copies = min(most, cell.wanted // size) if size else 0
             cell.wanted = cell.wanted - cell.copies * size if cell.copies < most else 0
             if cell.wanted:
-                counts[i] = sums[i]["n"]
+                counts[i], sizes[i] = sums[i]["n"], size
+        self._choose_long(items, {i: sizes[i] for i, n in counts.items() if n > TAIL_ROWS}, most)
         while large := {i for i, n in counts.items() if n > TAIL_ROWS and self.cells[i].bits}:
             spread = self._within(items, large)
             bins: dict[int, list] = {i: [] for i in large}
@@ -194,7 +217,7 @@ class Mix:
                 bins[r["i"]].append((r["bin"], r["size"], r["n"]))
             for i in large:
                 cell = self.cells[i]
-                bits = max(cell.bits - SPLIT_BITS, 0)
+                bits, k, n = max(cell.bits - SPLIT_BITS, 0), 0, 0
                 for k, size, n in sorted(bins[i]):
                     if size > cell.wanted:
                         break
@@ -207,21 +230,46 @@ class Mix:
             for r in rows.collect():
                 tails[r["i"]].append((r["cell_draw"], r["size"]))
         for i, rows in tails.items():
-            self.cells[i].chosen = _fill(rows, self.cells[i].wanted, most - self.cells[i].copies)
+            cell = self.cells[i]
+            for draw, n in Counter(_fill(rows, cell.wanted, most - cell.copies)).items():
+                cell.single[draw] = cell.copies + n
+
+    def _choose_long(self, items: DataFrame, sizes: dict[int, int], most: int) -> None:
+        """Place the documents that hold over 1 / TAIL_ROWS of their cell's words; the others supply what is left."""
+        if not sizes:
+            return
+        docs = self._within(items, set(sizes))
+        least = F.create_map(*(F.lit(x) for i, size in sizes.items() for x in (i, size / TAIL_ROWS)))
+        # Fewer than TAIL_ROWS for each cell.
+        for r in docs.where(F.col("size") > least[F.col("cell.i")]).select("cell.i", "cell_draw").distinct().collect():
+            self.cells[r["i"]].single[r["cell_draw"]] = self.cells[r["i"]].copies
+        if not any(self.cells[i].single for i in sizes):
+            return
+        long: dict[int, list] = {i: [] for i in sizes}
+        # Rows that share a long document's key are taken with it.
+        for r in self._cells(items, items["pattern"]).where("single_times is not null").groupBy("cell.i", "cell_draw").agg(
+                F.sum("size").alias("size")).collect():
+            long[r["i"]].append((r["cell_draw"], r["size"]))
+        for i, rows in long.items():
+            cell, others = self.cells[i], sizes[i] - sum(size for _, size in rows)
+            for draw in _place_long(rows, cell.wanted, others, most - cell.copies):
+                cell.single[draw] += 1
+                cell.wanted -= dict(rows)[draw]
+            cell.wanted = max(cell.wanted, 0)
+            more = min(most - cell.copies, cell.wanted // others) if others else 0
+            cell.copies += more
+            cell.wanted = cell.wanted - more * others if cell.copies < most else 0
 
     def _within(self, items: DataFrame, cells: set[int]) -> DataFrame:
-        docs = self._cells(items, items["pattern"], list(enumerate(self.cells)))
-        return docs.where(F.col("cell.i").isin(*cells) & (F.col("cell_draw") >= F.col("cell.low"))
+        """Documents of these cells, not yet placed, whose draws lie in the range still open."""
+        docs = self._cells(items, items["pattern"])
+        return docs.where(F.col("cell.i").isin(*cells) & (F.col("cell_draw") >= F.col("cell.low")) & F.col("single_times").isNull()
                           & (F.expr("shiftright(cell_draw - cell.low, cell.bits)") == 0))
 
     def apply(self, docs: DataFrame, sources: Column, copies: str) -> DataFrame:
         """Add to each document how often it is taken, as the column ``copies``."""
         columns = [docs[c] for c in docs.columns]
         own = docs.select(docs[self.key], F.struct(*columns).alias("cell_doc"), pattern_of(sources).alias("own_pattern"))
-        placed = self._cells(own, own["own_pattern"], list(enumerate(self.cells)))
-        # Only documents at the edge are looked up in the list.
-        listed = F.when(F.expr("shiftright(cell_draw - cell.low, cell.bits)") == 0,
-                        F.expr("size(filter(cell.chosen, c -> c = cell_draw))")).otherwise(0)
-        more = F.when(F.col("cell_draw") < F.col("cell.low"), 1).otherwise(listed)
-        taken = F.coalesce(F.col("cell.copies") + more, F.lit(0))
+        placed = self._cells(own, own["own_pattern"])
+        taken = F.coalesce("single_times", F.col("cell.copies") + (F.col("cell_draw") < F.col("cell.low")).cast("int"), F.lit(0))
         return placed.select(*[F.col("cell_doc")[c].alias(c) for c in docs.columns], taken.alias(copies))

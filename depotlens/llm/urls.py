@@ -1,10 +1,12 @@
 """Judging pages by their addresses.
 
-Paths of a host form a tree, as deep as the paths are long. Segments that vary
-from page to page become wildcards. Of the branches of a host, those that labels
-show to be clearly good are merged, as are those clearly bad and those in doubt;
-a merged branch is rejected if its smoothed share of bad pages is too high. Hosts without labels fall back to the share over all pages. Everything is
-a grouped count, so a host with most of the pages is no harder than others.
+Paths of a host form a tree, as deep as the paths are long; a segment that comes
+again in a path counts once, as crawlers caught in a loop repeat theirs without
+end. Segments that vary from page to page become wildcards. Branches whose share
+of bad pages is like that of the rest of their host are merged; one that is unlike
+the rest stands by itself. A branch is rejected if its smoothed share of bad pages
+is too high. Hosts without labels fall back to the share over all pages. Everything
+is a grouped count, so a host with most of the pages is no harder than others.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from depotlens.sources.tables import write_and_read
 NAMED_PAGES = 10
 # Pages worth of evidence that the overall share counts for.
 PRIOR_PAGES = 5.0
-# Standard errors by which a branch must be off the highest share allowed to be clearly good or bad.
-CLEAR_ERRORS = 2.0
+# Standard errors between the shares of bad pages from which a branch is unlike the rest of its host.
+UNLIKE_ERRORS = 2.0
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -55,7 +57,7 @@ def reject_templates(pages: DataFrame, host: str, path: str, bad: str, most_bad:
     ``bad`` is 1 or 0 for labelled pages and null for others. Null hosts and
     paths count as empty. ``pages`` should be a stored table.
     """
-    parts = F.filter(F.split(F.coalesce(F.col(path), F.lit("")), "/"), lambda s: s != "")
+    parts = F.array_distinct(F.filter(F.split(F.coalesce(F.col(path), F.lit("")), "/"), lambda s: s != ""))
     rows = pages.select(F.struct("*").alias("page"), F.coalesce(F.col(host), F.lit("")).alias("host"), parts.alias("parts"),
                         F.col(bad).cast("double").alias("bad"), F.lit("").alias("template"))
     done, depth = [], 0
@@ -76,11 +78,14 @@ def reject_templates(pages: DataFrame, host: str, path: str, bad: str, most_bad:
     leaves = rows.groupBy("host", "template").agg(F.sum("bad").alias("bad"), F.count("bad").alias("seen"))
     overall = F.lit(pages.agg(F.avg(F.col(bad).cast("double"))).first()[0] or 0.0)
     leaves = leaves.withColumn("bad", F.coalesce("bad", F.lit(0.0)))
-    rate = _rate(F.col("bad"), F.col("seen"), overall)
-    error = F.sqrt(F.greatest(rate * (1 - rate), F.lit(0.0)) / (F.col("seen") + PRIOR_PAGES))
-    # 1 for clearly bad, -1 for clearly good, 0 for in doubt.
-    leaves = leaves.withColumn("branch", F.when(F.abs(rate - most_bad) > CLEAR_ERRORS * error, F.signum(rate - most_bad)).otherwise(0.0))
-    merged = leaves.groupBy("host", "branch").agg(
+    hosts = leaves.groupBy("host").agg(F.sum("bad").alias("host_bad"), F.sum("seen").alias("host_seen"))
+    leaves = leaves.join(hosts, "host")
+    # Two shares are compared by their difference, in standard errors under the assumption that they are the same.
+    rest_bad, rest_seen, share = F.col("host_bad") - F.col("bad"), F.col("host_seen") - F.col("seen"), F.col("host_bad") / F.col("host_seen")
+    error = F.sqrt(share * (1 - share) * (1 / F.col("seen") + 1 / rest_seen))
+    unlike = F.when((F.col("seen") > 0) & (rest_seen > 0), F.abs(F.col("bad") / F.col("seen") - rest_bad / rest_seen) > UNLIKE_ERRORS * error)
+    leaves = leaves.withColumn("branch", F.when(unlike, F.col("template")).otherwise(F.lit("")))
+    merged = leaves.groupBy("host", "branch", unlike.eqNullSafe(True).alias("alone")).agg(
         (_rate(F.sum("bad"), F.sum("seen"), overall) >= most_bad).alias("rejected"))
-    leaves = leaves.join(merged, ["host", "branch"]).select("host", "template", "rejected")
+    leaves = leaves.withColumn("alone", unlike.eqNullSafe(True)).join(merged, ["host", "branch", "alone"]).select("host", "template", "rejected")
     return rows.join(leaves, ["host", "template"]).select("page", "template", "rejected")

@@ -156,6 +156,20 @@ def test_overlapping_sources_share_their_documents(spark, monkeypatch):
     assert abs(got - 21_000) <= 20
 
 
+def test_sources_with_very_long_documents_meet_their_targets(spark):
+    """Short documents fill what long ones leave open, whichever ids the long ones have."""
+    for shift in range(3):
+        rows = [(7 * i + shift, 10 + i % 9, ["a"]) for i in range(1_500)]
+        whole = sum(r[1] for r in rows)
+        rows += [(-1 - shift, whole, ["a"]), (-9 - shift, whole // 3, ["a"]), (-20 - shift, whole // 50, ["a"])]
+        items = spark.createDataFrame(rows, "id long, size long, sources array<string>")
+        total = sum(r[1] for r in rows)
+        for target in (total // 5, round(total * 0.7), round(total * 1.9)):
+            mix = mixing.Mix(items, "id", "size", "sources", {"a": target}, seed=shift)
+            got = mix.apply(items, items["sources"], "copies").agg(F.sum(F.col("copies") * F.col("size")), F.max("copies")).first()
+            assert abs(got[0] - target) <= 9 and got[1] <= 3
+
+
 def test_tokens_round_trip(spark, root, texts):
     from tokenizers import Tokenizer
 
@@ -289,6 +303,16 @@ def test_templates_differ_at_any_depth(spark):
     assert got.count() == len(pages)
 
 
+def test_branches_unlike_the_rest_of_their_host_stand_alone(spark):
+    pages = [("h", f"/s{k}/{i}", i % 2 if i < 8 else None) for k in range(10) for i in range(20)]
+    pages += [("h", f"/casino/{i}", 1 if i < 8 else None) for i in range(20)]
+    # A crawler caught in a loop.
+    pages += [("h", "/next/back" * 500 + f"/{i}", 0) for i in range(12)]
+    got = urls.reject_templates(spark.createDataFrame(pages, "host string, path string, bad int"), "host", "path", "bad")
+    assert {r.template for r in got.where("rejected").collect()} == {"/casino/*"}
+    assert "/next/back/*" in {r.template for r in got.select("template").distinct().collect()}
+
+
 def test_importance_and_largest(spark):
     rng = random.Random(1)
     rows = [(i, sentence(rng, 40) + (" awful words here" if i % 4 == 0 else ""), i % 4 != 0) for i in range(400)]
