@@ -77,6 +77,13 @@ def running_sums(df: DataFrame, keys: list[str], order_col: str, sums: dict[str,
     return _running(df, keys, order_col, sums, "sum", True, n_buckets)
 
 
+def running_latest(df: DataFrame, keys: list[str], order_col: str, values: dict[str, str],
+                   n_buckets: int | None = None) -> DataFrame:
+    """Add several running maxima in one scan, the current row included. Of structs that begin
+    with a value that rises in ``order_col`` order, this is the latest; NULL ones are passed over."""
+    return _running(df, keys, order_col, values, "max", True, n_buckets)
+
+
 def previous_value(df: DataFrame, keys: list[str], order_col: str, value: Column,
                    out_col: str, n_buckets: int | None = None) -> DataFrame:
     """Add ``out_col``: ``value`` taken from the previous row of the same key in

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.operators.spatial import near_pairs, nearest, pairs_within, with_distance, within_radius
+from depotlens.operators.spatial import near_pairs, nearest, nearest_others, pairs_within, with_distance, within_radius
 from depotlens.plans.hierarchy import ontology_rollup
 from depotlens.sources.tables import read_table
 
@@ -110,6 +110,33 @@ FROM clinic c LEFT JOIN d ON d.origin_id = c.clinic_id AND d.distance_km <= 1.0
 """
 
 
+def clinic_fallbacks(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """For each clinic the ``k`` nearest others, however far, to take its patients if it closes.
+
+    Only clinics with a valid location count. Distances are rounded to the
+    millimetre, and equally near clinics go by the smaller id.
+    """
+    # NaN is above every bound.
+    valid = F.col("lon").between(-180, 180) & F.col("lat").between(-90, 90)
+    clinics = _points(spark, root).where(valid).select("clinic_id", "lon", "lat").distinct()
+    return nearest_others(clinics, "clinic_id", k).select(
+        F.col("id").alias("clinic_id"), "rank", F.col("other_id").alias("fallback_id"), "distance_km")
+
+
+CLINIC_FALLBACKS_SQL = """
+WITH p AS (SELECT DISTINCT clinic_id, location.lon AS lon, location.lat AS lat FROM clinic
+           WHERE location.lon BETWEEN -180 AND 180 AND location.lat BETWEEN -90 AND 90),
+d AS (
+  SELECT a.clinic_id, b.clinic_id AS fallback_id,
+         round(2 * 6371.0088 * asin(least(1, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))), 6) AS distance_km
+  FROM p a JOIN p b ON a.clinic_id <> b.clinic_id
+)
+SELECT clinic_id, CAST(row_number() OVER w AS INTEGER) AS rank, fallback_id, distance_km FROM d
+WINDOW w AS (PARTITION BY clinic_id ORDER BY distance_km, fallback_id) QUALIFY rank <= 3
+"""
+
+
 def patients_near_clinic(spark: SparkSession, root: str, target_class: str = "cond:InfectiousCondition",
                          origin_lon: float = ORIGIN_LON, origin_lat: float = ORIGIN_LAT,
                          radius_km: float = 50.0, out_dir: str | None = None) -> DataFrame:

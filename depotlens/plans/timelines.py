@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from depotlens.operators.changes import applicable, distinct_changes, image_of
 from depotlens.operators.intervals import merge_ranges, overlaps
-from depotlens.operators.ordered import previous_value, running_sums
+from depotlens.operators.ordered import previous_value, running_latest, running_sums
 from depotlens.plans.checks import prescription_failures
 from depotlens.plans.common import accepted_rentals_at, free_path, out_folder
 from depotlens.plans.sql_common import ACCEPTED_RENTALS_SQL
@@ -144,6 +144,60 @@ FROM e WINDOW w AS (PARTITION BY renter_id ORDER BY entry_at, kind, rental_id, p
 """
 
 
+def offset_overpayments(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Pay what renters owe on some rentals with what they overpaid on others, oldest first.
+
+    Laid end to end, a renter's credits cover one stretch of money and the
+    debts another. Where a credit and a debt lie side by side, the one pays the
+    other. Writes the balance left on every rental and returns the amounts passed.
+    """
+    out = out_folder(spark, "offset_overpayments", out_dir)
+    rentals = drop_copies(read_table(spark, root, "rental_contract"), "rental_id", "renter_id", "total_cost", "booked_at")
+    payments = drop_copies(read_table(spark, root, "rental_payment"), "payment_id", "rental_id", "amount")
+    paid = payments.groupBy("rental_id").agg(F.sum("amount").alias("paid"))
+    balance = (F.coalesce("total_cost", F.lit(0)) - F.coalesce("paid", F.lit(0))).cast("decimal(23,2)")
+    balances = write_and_read(spark, rentals.join(paid, "rental_id", "left").select(
+        "rental_id", "renter_id", "booked_at", balance.alias("balance")), new_work_dir(spark, "balances"))
+    nothing = F.lit(0).cast("decimal(23,2)")
+    sides = balances.where("balance <> 0").withColumns({
+        "_at": F.struct("booked_at", "rental_id"), "credit": F.greatest(-F.col("balance"), nothing),
+        "debt": F.greatest(F.col("balance"), nothing)})
+    laid = running_sums(sides, ["renter_id"], "_at", {"credits": "credit", "debts": "debt"})
+    owed = F.col("balance") > 0
+    end = F.when(owed, F.col("debts")).otherwise(F.col("credits")).cast("decimal(28,2)")
+    stretch = F.struct((end - F.abs("balance")).cast("decimal(28,2)").alias("start"), end.alias("end"), "rental_id")
+    starts = laid.select("renter_id", F.when(~owed, stretch).alias("credit"), F.when(owed, stretch).alias("debt"),
+                         F.struct(stretch["start"].alias("start"), owed.alias("owed")).alias("_at"))
+    # At each start, the credit and the debt that began last lie side by side, up to where the first of them ends.
+    met = running_latest(starts, ["renter_id"], "_at", {"from": "credit", "to": "debt"})
+    amount = F.least("from.end", "to.end") - F.col("_at.start")
+    passed = write_and_read(spark, met.where(F.col("from").isNotNull() & F.col("to").isNotNull() & (amount > 0)).select(
+        "renter_id", F.col("from.rental_id").alias("credit_rental_id"), F.col("to.rental_id").alias("debt_rental_id"),
+        amount.cast("decimal(23,2)").alias("amount")), free_path(spark, f"{out}/passed"))
+    moved = (passed.select(F.col("credit_rental_id").alias("rental_id"), "amount")
+             .unionByName(passed.select(F.col("debt_rental_id").alias("rental_id"), (-F.col("amount")).alias("amount")))
+             .groupBy("rental_id").agg(F.sum("amount").alias("moved")))
+    write_table(balances.join(moved, "rental_id", "left").select(
+        "rental_id", "renter_id", (F.col("balance") + F.coalesce("moved", F.lit(0))).cast("decimal(23,2)").alias("balance")),
+        free_path(spark, f"{out}/rental_balance"))
+    return passed
+
+
+OFFSET_OVERPAYMENTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM rental_contract),
+p AS (SELECT rental_id, sum(amount) AS paid FROM (SELECT DISTINCT * FROM rental_payment) GROUP BY 1),
+b AS (SELECT r.rental_id, renter_id, booked_at, coalesce(total_cost, 0) - coalesce(paid, 0) AS balance
+      FROM r LEFT JOIN p ON p.rental_id = r.rental_id),
+laid AS (SELECT *, sum(abs(balance)) OVER (PARTITION BY renter_id, balance > 0 ORDER BY booked_at, rental_id
+                                           ROWS UNBOUNDED PRECEDING) AS upto
+         FROM b WHERE balance <> 0)
+SELECT c.renter_id, c.rental_id AS credit_rental_id, d.rental_id AS debt_rental_id,
+       CAST(least(c.upto, d.upto) - greatest(c.upto - abs(c.balance), d.upto - d.balance) AS DECIMAL(23,2)) AS amount
+FROM laid c JOIN laid d ON c.renter_id = d.renter_id AND c.balance < 0 AND d.balance > 0
+WHERE least(c.upto, d.upto) > greatest(c.upto - abs(c.balance), d.upto - d.balance)
+"""
+
+
 def peak_medication_dose(spark: SparkSession, root: str) -> DataFrame:
     """The highest dose of one medicine that a patient's accepted prescriptions
     add up to at one moment, and the first moment at which they do.
