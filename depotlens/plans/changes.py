@@ -89,7 +89,7 @@ def rental_table_after_changes(spark: SparkSession, root: str, out_dir: str | No
 
 
 # Shared SQL: the log reduced to each rental's last applicable change.
-_LAST_CHANGE_SQL = """
+LAST_CHANGE_SQL = """
 ch AS (SELECT DISTINCT ON (seq) * FROM rental_change),
 app AS (SELECT * FROM ch WHERE (op IN ('I', 'U') AND after IS NOT NULL) OR (op = 'D' AND before IS NOT NULL)),
 last AS (SELECT rental_id, arg_max(op, seq) AS op, arg_max(after, seq) AS a FROM app GROUP BY rental_id),
@@ -107,7 +107,7 @@ new AS (
   WHERE l.op IS NULL OR l.op <> 'D'
 )"""
 
-RENTAL_TABLE_AFTER_CHANGES_SQL = f"WITH {_LAST_CHANGE_SQL}\nSELECT * FROM new"
+RENTAL_TABLE_AFTER_CHANGES_SQL = f"WITH {LAST_CHANGE_SQL}\nSELECT * FROM new"
 
 
 def _payments_left(spark: SparkSession, root: str, last: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def payments_after_changes(spark: SparkSession, root: str, out_dir: str | None =
 
 
 PAYMENTS_AFTER_CHANGES_SQL = f"""
-WITH {_LAST_CHANGE_SQL},
+WITH {LAST_CHANGE_SQL},
 deleted AS (SELECT rental_id FROM old EXCEPT SELECT rental_id FROM new)
 SELECT DISTINCT * FROM rental_payment WHERE rental_id NOT IN (SELECT rental_id FROM deleted)
 """
@@ -149,7 +149,7 @@ def rental_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 RENTAL_SNAPSHOT_DIFF_SQL = f"""
-WITH {_LAST_CHANGE_SQL},
+WITH {LAST_CHANGE_SQL},
 o AS (SELECT rental_id, {{'renter_id': renter_id, 'vehicle_id': vehicle_id, 'staff_id': staff_id,
        'start_date': start_date, 'end_date': end_date, 'total_cost': total_cost}} AS img FROM old),
 n AS (SELECT rental_id, {{'renter_id': renter_id, 'vehicle_id': vehicle_id, 'staff_id': staff_id,
@@ -319,6 +319,19 @@ def close_rental_day(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_DA
         F.coalesce("_paid", none).cast(MONEY_SUM).alias("paid"))
 
 
+def kept_renters(renter: DataFrame) -> DataFrame:
+    """For each renter, ``kept_id``: the smallest id registered under the same licence number."""
+    keyed = renter.select("renter_id", F.nullif(F.upper(F.trim("license_no")), F.lit("")).alias("_key"))
+    stays = keyed.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.min("renter_id").alias("_first"))
+    return keyed.join(stays, "_key", "left").select("renter_id", F.coalesce("_first", "renter_id").alias("kept_id"))
+
+
+def merge_renters(renter: DataFrame, rental: DataFrame, merged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables after the renters in ``merged`` have given way to their ``kept_id``."""
+    moved = rental.join(merged, "renter_id", "left").withColumn("renter_id", F.coalesce("kept_id", "renter_id"))
+    return renter.join(merged, "renter_id", "left_anti").select(*renter.columns), moved.select(*rental.columns)
+
+
 def merge_duplicate_renters(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Merge renters registered more than once under one licence number,
     compared without case and surrounding blanks, and move their rentals to
@@ -329,14 +342,11 @@ def merge_duplicate_renters(spark: SparkSession, root: str, out_dir: str | None
     """
     out = out_folder(spark, "merge_duplicate_renters", out_dir)
     renter, rental = read_table(spark, root, "renter"), _stored_rentals(spark, root)
-    keyed = renter.select("renter_id", F.nullif(F.upper(F.trim("license_no")), F.lit("")).alias("_key"))
-    stays = keyed.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.min("renter_id").alias("_first"))
-    kept = write_and_read(spark, keyed.join(stays, "_key", "left").select(
-        "renter_id", F.coalesce("_first", "renter_id").alias("kept_id")), new_work_dir(spark, "kept"))
+    kept = write_and_read(spark, kept_renters(renter), new_work_dir(spark, "kept"))
     merged = kept.where(F.col("renter_id") != F.col("kept_id"))
-    write_table(renter.join(merged, "renter_id", "left_anti").select(*renter.columns), free_path(spark, f"{out}/renter"))
-    moved = rental.join(merged, "renter_id", "left").withColumn("renter_id", F.coalesce("kept_id", "renter_id"))
-    write_table(moved.select(*rental.columns), free_path(spark, f"{out}/rental_contract"))
+    next_renter, next_rental = merge_renters(renter, rental, merged)
+    write_table(next_renter, free_path(spark, f"{out}/renter"))
+    write_table(next_rental, free_path(spark, f"{out}/rental_contract"))
     counts = rental.join(merged, "renter_id", "left_semi").groupBy("renter_id").agg(F.count(F.lit(1)).alias("_n"))
     return kept.join(counts, "renter_id", "left").select(
         "renter_id", "kept_id", F.coalesce("_n", F.lit(0)).cast("long").alias("rentals_moved"))
@@ -390,19 +400,17 @@ def reschedule_service_jobs(spark: SparkSession, root: str, job_ids=None, as_of:
     out = out_folder(spark, "reschedule_service_jobs", out_dir)
     jobs = read_table(spark, root, "service_job")
     wanted = _id_frame(spark, job_ids, "job_id")
-    hit = F.lit(True) if wanted is None else F.col("_hit").isNotNull()
-    marked = jobs if wanted is None else jobs.join(wanted.withColumn("_hit", F.lit(True)), "job_id", "left")
+    moved = jobs if wanted is None else jobs.join(wanted, "job_id", "left_semi")
     new_cost = (F.col("cost") + F.lit(20).cast("decimal(12,2)")).cast("decimal(13,2)")
-    nxt = marked.select(
-        "job_id", "vehicle_id", "staff_id",
-        F.when(hit, F.lit(as_of)).otherwise(F.col("job_date")).alias("job_date"),
-        F.when(hit, new_cost).otherwise(F.col("cost")).alias("cost"),
-        F.when(hit, F.concat(F.col("description"), F.lit(" (updated)"))).otherwise(F.col("description"))
-         .alias("description"),
-        hit.alias("_changed"))
-    stored = write_and_read(spark, nxt, f"{out}/_next")
-    write_table(stored.drop("_changed").withColumn("cost", F.col("cost").cast(MONEY)), f"{out}/service_job")
-    return stored.where("_changed").drop("_changed")
+    moved = moved.select("job_id", "vehicle_id", "staff_id", F.lit(as_of).alias("job_date"), new_cost.alias("cost"),
+                         F.concat(F.col("description"), F.lit(" (updated)")).alias("description"))
+    # What changes is stored once for the caller, and only those rows are kept apart.
+    moved = write_and_read(spark, moved, free_path(spark, f"{out}/moved"))
+    nxt = moved.withColumn("cost", F.col("cost").cast(MONEY))
+    if wanted is not None:
+        nxt = jobs.join(wanted, "job_id", "left_anti").select(*nxt.columns).unionByName(nxt)
+    write_table(nxt, free_path(spark, f"{out}/service_job"))
+    return moved
 
 
 RESCHEDULE_SERVICE_JOBS_SQL = f"""

@@ -15,9 +15,17 @@ from pyspark.sql import types as T
 from depotlens.functions.text import fold_key
 from depotlens.operators.ordered import number_rows
 from depotlens.operators.sites import paired_verdicts, payment_sums, reconcile
+from depotlens.plans.changes import (
+    LAST_CHANGE_SQL,
+    kept_renters,
+    merge_renters,
+    payments_after_changes,
+    rental_table_after_changes,
+)
 from depotlens.plans.common import DEFAULT_AUDIT_TIME, accepted_rentals_at, free_path, out_folder
 from depotlens.plans.sql_common import ACCEPTED_RENTALS_SQL
 from depotlens.session import new_work_dir
+from depotlens.sources.parts import PartTable
 from depotlens.sources.schemas import KEYS, MONEY, MONEY_SUM
 from depotlens.sources.sites import fragment_table, label_fragments, remote_append, remote_scan, truncate_reload
 from depotlens.sources.tables import read_table, write_and_read, write_table
@@ -300,3 +308,86 @@ def recover_site_tables(spark: SparkSession, rentals: DataFrame, payments: DataF
     return left.select("rental_id", F.coalesce("_r", F.lit(False)).alias("has_rental"),
                        F.coalesce("payments", F.lit(0)).cast("long").alias("payments"),
                        F.coalesce("paid", F.lit(0)).cast(MONEY_SUM).alias("paid"))
+
+
+# Where rows are kept that belong to no region.
+NO_SITE = "-"
+
+
+def _at_sites(tables: dict[str, DataFrame], regions: list[str]) -> dict[str, DataFrame]:
+    """Each table with ``home``, the site of each row: renters lie in their region, rentals with their renters, payments with their rentals."""
+    own = label_fragments(tables["renter"], [(r, fold_key("region") == F.lit(r.strip().upper())) for r in regions], "home")
+    out = {"renter": own.withColumn("home", F.coalesce("home", F.lit(NO_SITE)))}
+    for name, owner in (("rental_contract", "renter"), ("rental_payment", "rental_contract")):
+        out[name] = tables[name].join(out[owner].select(KEYS[owner], "home"), KEYS[owner], "left").select(
+            *tables[name].columns, F.coalesce("home", F.lit(NO_SITE)).alias("home"))
+    return out
+
+
+def sync_regional_sites(spark: SparkSession, root: str, regions: list[str] | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Bring the regional sites up to date after the change log was applied and
+    renters registered twice were merged, telling each site only what changed for it.
+
+    Every table lies at ``<out>/sites/<table>``, cut by site and ranges of its key; rows
+    without a region are kept there too. The first run places the stored tables. Then
+    the sites are compared with the next tables by the checksum of each range: only
+    ranges that differ are read and written. Returns a row for each inserted, deleted,
+    moved or updated row; once the sites are up to date, another run returns none.
+    """
+    regions = regions or ["North", "South"]
+    if NO_SITE in regions:
+        raise ValueError(f"{NO_SITE!r} stands for rows without a region")
+    out, work = out_folder(spark, "sync_regional_sites", out_dir), new_work_dir(spark, "synced")
+    old = {n: read_table(spark, root, n).dropDuplicates([KEYS[n]]) for n in ("renter", "rental_contract", "rental_payment")}
+    kept = write_and_read(spark, kept_renters(old["renter"]).where("renter_id <> kept_id"), f"{work}/merged")
+    renter, rental = merge_renters(old["renter"], rental_table_after_changes(spark, root, f"{work}/rentals"), kept)
+    new = _at_sites({"renter": renter, "rental_contract": rental,
+                     "rental_payment": payments_after_changes(spark, root, f"{work}/payments")}, regions)
+    changes, pending = [], []
+    for name, rows in new.items():
+        key, rows = KEYS[name], write_and_read(spark, rows, f"{work}/next/{name}")
+        held = PartTable(spark, f"{out}/sites/{name}", rows.schema, key, by=("home",))
+        if not held.exists():
+            held.replace(_at_sites(old, regions)[name])
+        parts = write_and_read(spark, held.differing(rows), f"{work}/parts/{name}")
+        rows = held.within(rows, parts)
+        row = lambda side: F.struct("home", F.struct(*rows.columns[:-1]).alias("row")).alias(side)
+        both = held.read(parts).select(key, row("old")).join(rows.select(key, row("new")), key, "full_outer")
+        change = (F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete")
+                  .when(F.col("old.home") != F.col("new.home"), "move").when(~F.col("old.row").eqNullSafe(F.col("new.row")), "update"))
+        changes.append(both.select(F.lit(name).alias("table_name"), F.col(key).alias("row_key"), change.alias("change"),
+                                   *[F.nullif(f"{side}.home", F.lit(NO_SITE)).alias(f"{side}_site") for side in ("old", "new")])
+                       .where("change is not null"))
+        pending.append((held, rows, parts))
+    # Stored first, as they can't be told any more once the sites are up to date.
+    told = write_and_read(spark, reduce(DataFrame.unionByName, changes), free_path(spark, f"{out}/changes"))
+    for held, rows, parts in pending:
+        if not parts.isEmpty():
+            held.replace(rows, parts)
+    return told
+
+
+SYNC_REGIONAL_SITES_SQL = f"""
+WITH {LAST_CHANGE_SQL},
+k AS (SELECT *, nullif(upper(trim(license_no)), '') AS key,
+             CASE upper(trim(region)) WHEN 'NORTH' THEN 'North' WHEN 'SOUTH' THEN 'South' END AS home FROM (SELECT DISTINCT * FROM renter)),
+m AS (SELECT renter_id, home, CASE WHEN key IS NULL THEN renter_id ELSE min(renter_id) OVER (PARTITION BY key) END AS kept_id FROM k),
+r2 AS (SELECT new.* REPLACE (coalesce(m.kept_id, new.renter_id) AS renter_id) FROM new LEFT JOIN m USING (renter_id)),
+p1 AS (SELECT DISTINCT * FROM rental_payment),
+p2 AS (SELECT * FROM p1 WHERE rental_id NOT IN (SELECT rental_id FROM old EXCEPT SELECT rental_id FROM new)),
+before AS (
+  SELECT 'renter' AS t, renter_id AS id, home, '' AS body FROM m
+  UNION ALL SELECT 'rental_contract', o.rental_id, m.home, CAST(o AS VARCHAR) FROM old o LEFT JOIN m USING (renter_id)
+  UNION ALL SELECT 'rental_payment', p.payment_id, m.home, '' FROM p1 p LEFT JOIN old o USING (rental_id) LEFT JOIN m ON m.renter_id = o.renter_id),
+after AS (
+  SELECT 'renter' AS t, renter_id AS id, home, '' AS body FROM m WHERE renter_id = kept_id
+  UNION ALL SELECT 'rental_contract', r.rental_id, m.home, CAST(r AS VARCHAR) FROM r2 r LEFT JOIN m USING (renter_id)
+  UNION ALL SELECT 'rental_payment', p.payment_id, m.home, '' FROM p2 p LEFT JOIN r2 r USING (rental_id) LEFT JOIN m ON m.renter_id = r.renter_id)
+SELECT coalesce(b.t, a.t) AS table_name, coalesce(b.id, a.id) AS row_key,
+       CASE WHEN b.t IS NULL THEN 'insert' WHEN a.t IS NULL THEN 'delete'
+            WHEN a.home IS DISTINCT FROM b.home THEN 'move' ELSE 'update' END AS change,
+       b.home AS old_site, a.home AS new_site
+FROM before b FULL OUTER JOIN after a ON a.t = b.t AND a.id = b.id
+WHERE a.t IS NULL OR b.t IS NULL OR a.home IS DISTINCT FROM b.home OR a.body <> b.body
+"""
