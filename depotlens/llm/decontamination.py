@@ -21,17 +21,19 @@ from pyspark.sql import functions as F
 from depotlens.llm.words import ALPHANUMERIC, hash_words, slices, split_words
 
 SAMPLE_EVERY = 8
-BLOCK_BYTES = 32 << 20
+# Benchmark text in one block; its phrases take about 4 times as much memory.
+BLOCK_BYTES = 8 << 20
 FOUND = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
                    ("spans", pa.list_(pa.list_(pa.int64())))])
 
 
 @dataclass
 class Phrases:
-    """Phrases of up to ``longest`` words, as symbols from 1 on; 0 ends a shorter phrase."""
+    """Phrases as places in the items' words, which are symbols from 1 on; phrases that overlap share them."""
 
     words: np.ndarray
     symbols: np.ndarray
+    begin: np.ndarray
     sizes: np.ndarray
     item: np.ndarray
     names: list
@@ -42,16 +44,13 @@ def phrases_of(names: list, texts: list, longest: int) -> Phrases:
     words = split_words(pa.array(texts, pa.string()), ALPHANUMERIC, lower=True)
     hashes = hash_words(words)
     known = np.unique(hashes)
-    symbol = np.searchsorted(known, hashes) + 1
+    symbol = (np.searchsorted(known, hashes) + 1).astype(np.int32)
     counts = words.counts
     runs = np.where(counts == 0, 0, np.maximum(counts - longest + 1, 1))
     item = np.repeat(np.arange(len(counts)), runs)
     begin = words.first[item] + np.arange(int(runs.sum())) - np.repeat(np.cumsum(runs) - runs, runs)
-    sizes = np.minimum(counts[item], longest)
-    at = np.arange(longest)
-    inside = at < sizes[:, None]
-    rows = np.where(inside, symbol[np.where(inside, begin[:, None] + at, 0)] if len(symbol) else 0, 0)
-    return Phrases(known, rows, sizes, item, names)
+    small = lambda values: values.astype(np.int32)
+    return Phrases(known, symbol, small(begin), small(np.minimum(counts[item], longest)), small(item), names)
 
 
 class FmIndex:
@@ -99,12 +98,15 @@ class FmIndex:
             at = np.where(one, zeros[-1] + at - zeros[at], zeros[at])
         return out
 
-    def search(self, phrases: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
         """Ranges of the suffixes that begin with each phrase."""
-        low, high = np.zeros(len(sizes), np.int64), np.full(len(sizes), self.n)
-        for k in range(phrases.shape[1] - 1, -1, -1):
-            alive = np.flatnonzero((k < sizes) & (low < high))
-            symbol = phrases[alive, k]
+        end = phrases.begin + phrases.sizes - 1
+        last = phrases.symbols[end]
+        last[last >= len(self.smaller) - 1] = 0  # beyond the text's symbols; 0 is in no phrase
+        low, high = self.smaller[last], np.where(last > 0, self.smaller[last + 1], self.smaller[last])
+        for k in range(1, int(phrases.sizes.max())):
+            alive = np.flatnonzero((k < phrases.sizes) & (low < high))
+            symbol = phrases.symbols[end[alive] - k]
             ok = symbol < len(self.smaller) - 1
             high[alive[~ok]] = low[alive[~ok]]
             alive, symbol = alive[ok], symbol[ok]
@@ -155,7 +157,7 @@ def _search(texts: pa.Array, phrases: Phrases) -> pa.Array:
             text = symbol[place] + 1
             text[edge] = 0
             index = FmIndex(text)
-            low, high = index.search(phrases.symbols, phrases.sizes)
+            low, high = index.search(phrases)
             which = np.repeat(np.arange(len(low)), high - low)
             at = place[index.locate(_spread(low, high - low))]
             np.add.at(hit, at, 1)

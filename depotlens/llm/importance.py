@@ -22,6 +22,8 @@ BUCKETS = 1 << 20
 QUIET = 0.5
 # Documents worth of evidence for a ratio of 1 in each bucket.
 PRIOR = 3.0
+# Steps into which a range of weights is cut to find the k-th largest.
+BINS = 1000
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,22 +92,24 @@ def gumbel(key: Column, seed: int) -> Column:
 def largest(docs: DataFrame, value: str, k: int) -> Column:
     """Whether a row is among the ``k`` largest by ``value``; rows equal to the k-th are all taken.
 
-    Approximate quantiles narrow the k-th value down, so that only a small band
-    around it has to be sorted. ``docs`` should be a stored table.
+    Each round counts the rows in ``BINS`` steps between two values and goes on
+    within the step that has the k-th, so the driver never sees more than a row for
+    each step. ``docs`` should be a stored table without nulls in ``value``.
     """
-    n = docs.count()
+    n, low, high = docs.agg(F.count("*"), F.min(value), F.max(value)).first()
     if k <= 0 or not n:
         return F.lit(False)
     if k >= n:
         return F.lit(True)
-    share, slack = 1 - k / n, 2e-4
-    low, high = docs.agg(F.percentile_approx(value, [max(share - slack, 0.0), min(share + slack, 1.0)], 20_000)).first()[0]
-    above = docs.where(F.col(value) > high).count()
-    band = docs.where(F.col(value).between(low, high)).groupBy(value).count()
-    # Values of the band, largest first; about two in a thousand rows at most.
-    for row in band.orderBy(F.desc(value)).toLocalIterator():
-        above += row["count"]
-        low = row[value]
-        if above >= k:
-            break
+    above = 0
+    # The lowest and the highest value never share a step, so the range shrinks until it is one value.
+    while low < high:
+        step = F.least(F.floor((F.col(value) - low) / ((high - low) / BINS)), F.lit(BINS))
+        counts = (docs.where(F.col(value).between(low, high)).groupBy(step.alias("step"))
+                  .agg(F.count("*").alias("rows"), F.min(value).alias("low"), F.max(value).alias("high")))
+        for row in sorted(counts.collect(), key=lambda r: -r["step"]):
+            if above + row["rows"] >= k:
+                low, high = row["low"], row["high"]
+                break
+            above += row["rows"]
     return F.col(value) >= low

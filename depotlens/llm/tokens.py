@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotlens.llm.words import SPACED, Words, hash_words, mix, slices, split_words
@@ -38,7 +38,7 @@ JOINED = 500
 
 _ENTRY = "key_hash long, fingerprint int, part int, file string, at long, n_tokens long"
 _BUCKET = ("bucket long, sizes array<long>, bits binary, fingerprints binary, files array<string>, parts array<int>, "
-           "file binary, at binary, n_tokens binary")
+           "file binary, at binary, n_tokens binary, twins binary")
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -165,34 +165,38 @@ def write_tokens(docs: DataFrame, key: str, text: str, tokenizer: str, end: int,
                     begin = np.maximum.accumulate(np.where(fresh, np.arange(len(texts)), -1))
                     copy = np.where(begin < 0, number + 1 + np.arange(len(texts)), np.arange(len(texts)) - begin)
                     last, number = hashes[-1], int(copy[-1])
-                    yield pa.record_batch([keys, pa.array(copy), pa.array(np.full(len(texts), part, np.int32)),
+                    yield pa.record_batch([keys, batch.column(2).slice(row, len(texts)), pa.array(copy), pa.array(np.full(len(texts), part, np.int32)),
                                            pa.array([name] * len(texts)), pa.array(at + np.cumsum(sizes) - sizes),
                                            pa.array(sizes)],
-                                          names=["hash", "copy", "part", "file", "at", "n_tokens"])
+                                          names=["hash", "proof", "copy", "part", "file", "at", "n_tokens"])
                     at, row = at + int(sizes.sum()), row + len(texts)
 
     ordered = (docs.select(docs[key].alias("key"), docs[text].alias("text"), F.xxhash64(docs[text]).alias("tie"))
                # The tie lets rows that share a key spread over tasks.
                .repartitionByRange(F.col("key").asc_nulls_first(), "tie")
                .sortWithinPartitions(F.col("key").asc_nulls_first(), "tie")
-               .select(F.xxhash64("key").alias("hash"), "text"))
+               .select(F.xxhash64("key").alias("hash"), "text", F.hash("key").alias("proof")))
     written = write_and_read(spark, ordered.mapInArrow(
-        write, "hash long, copy long, part int, file string, at long, n_tokens long"), f"{path}/places")
+        write, "hash long, proof int, copy long, part int, file string, at long, n_tokens long"), f"{path}/places")
     # A key whose rows lie in several files goes on counting from one file to the next.
-    more = written.groupBy("hash", "part").agg((F.max("copy") + 1).alias("n")).groupBy("hash").agg(
+    more = written.groupBy("hash", "proof", "part").agg((F.max("copy") + 1).alias("n")).groupBy("hash", "proof").agg(
         F.count("*").alias("parts"), F.collect_list(F.struct("part", "n")).alias("n")).where("parts > 1")
-    split = written.join(more.select("hash", "n"), "hash", "left").withColumn("copy", F.expr(
+    split = written.join(more.select("hash", "proof", "n"), ["hash", "proof"], "left").withColumn("copy", F.expr(
         "copy + coalesce(aggregate(filter(n, x -> x.part < part), 0L, (s, x) -> s + x.n), 0L)"))
-    entries = split.select(*_names("hash", "copy"), "part", "file", "at", "n_tokens")
+    entries = split.select(*_names("hash", "proof", "copy"), "part", "file", "at", "n_tokens")
     buckets = max(1, -(-written.count() // KEYS_PER_BUCKET))
     index = (entries.withColumn("bucket", F.pmod("key_hash", F.lit(buckets)))
              .groupBy("bucket").applyInArrow(_build, _BUCKET))
     return write_and_read(spark, index, f"{path}/index")
 
 
-def _names(key: str, copy: str) -> list:
-    """Two independent hashes of a key's n-th row: one finds its place, the other proves it."""
-    return [F.xxhash64(F.lit("place"), key, copy).alias("key_hash"), F.hash(F.lit("proof"), key, copy).alias("fingerprint")]
+def _names(key: Column | str, proof: Column | str, copy: str) -> list:
+    """Two independent hashes of a key's n-th row: one finds its place, the other proves it.
+
+    Both are made of two hashes of the key, so that keys that share one of them stay apart.
+    """
+    return [F.xxhash64(F.lit("place"), key, proof, copy).alias("key_hash"),
+            F.hash(F.lit("proof"), key, proof, copy).alias("fingerprint")]
 
 
 def _level(keys: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -200,9 +204,14 @@ def _level(keys: np.ndarray, level: int, size: int) -> np.ndarray:
 
 
 def _build(table: pa.Table) -> pa.Table:
-    """Find a place for each key: a key alone at its hash stays there, others try again on the next level."""
+    """Find a place for each key: a key alone at its hash stays there, others try again on the next level.
+
+    Keys with the same 64 bits would never part. They come last, with their hashes as a list.
+    """
     hashes = table["key_hash"].to_numpy().view(np.uint64)
-    left, taken, sizes = np.arange(len(hashes)), [], []
+    _, which, count = np.unique(hashes, return_inverse=True, return_counts=True)
+    twins = np.flatnonzero(count[which] > 1)
+    left, taken, sizes = np.flatnonzero(count[which] == 1), [np.zeros(0, bool)], []
     rank, placed = np.zeros(len(hashes), np.int64), 0
     while len(left):
         size = 2 * len(left)
@@ -214,6 +223,7 @@ def _build(table: pa.Table) -> pa.Table:
         taken.append(alone)
         sizes.append(size)
         left = left[~stays]
+    rank[twins] = placed + np.arange(len(twins))
     order = np.argsort(rank)
     files, which = np.unique(table["file"].to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
     parts = np.zeros(len(files), np.int32)
@@ -223,7 +233,8 @@ def _build(table: pa.Table) -> pa.Table:
                      pa.array([np.packbits(np.concatenate(taken)).tobytes()], pa.binary()),
                      column(table["fingerprint"].to_numpy(), "<i4"), pa.array([files.tolist()], pa.list_(pa.string())),
                      pa.array([parts.tolist()], pa.list_(pa.int32())), column(which, "<i4"),
-                     column(table["at"].to_numpy(), "<i8"), column(table["n_tokens"].to_numpy(), "<i8")],
+                     column(table["at"].to_numpy(), "<i8"), column(table["n_tokens"].to_numpy(), "<i8"),
+                     pa.array([hashes[twins].tobytes()], pa.binary())],
                     names=[c.split()[0] for c in _BUCKET.split(", ")])
 
 
@@ -242,7 +253,12 @@ def _find(keys: pa.Table, index: pa.Table) -> pa.Table:
         at = start + _level(hashes[left], level, size)
         rank[left[bits[at]]] = before[at[bits[at]]] - 1
         left, start = left[~bits[at]], start + size
-    known = (rank >= 0) & (np.frombuffer(own["fingerprints"], "<i4")[rank] == keys["fingerprint"].to_numpy())
+    prints, wanted = np.frombuffer(own["fingerprints"], "<i4"), keys["fingerprint"].to_numpy()
+    # Hardly any bucket has such keys, and then two or three.
+    twins = np.frombuffer(own["twins"], np.uint64)
+    for k, twin in enumerate(twins, len(prints) - len(twins)):
+        rank[(hashes == twin) & (wanted == prints[k])] = k
+    known = (rank >= 0) & (prints[rank] == wanted)
     rank, file = rank[known], np.frombuffer(own["file"], "<i4")
     return pa.table([keys["row"].filter(pa.array(known)), pa.array(np.array(own["parts"], np.int32)[file[rank]]),
                      pa.array(np.array(own["files"], object)[file[rank]], pa.string()),
@@ -260,7 +276,7 @@ def find_tokens(index: DataFrame, keys: DataFrame) -> DataFrame:
     rows = (keys.groupBy(keys[key].alias("key")).count()
             .select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1)).alias("copy")))
     buckets = index.count()
-    hashed = rows.select(F.struct("key").alias("row"), *_names(F.xxhash64("key"), "copy")).withColumn(
+    hashed = rows.select(F.struct("key").alias("row"), *_names(F.xxhash64("key"), F.hash("key"), "copy")).withColumn(
         "bucket", F.pmod("key_hash", F.lit(max(1, buckets))))
     kind = f"row {hashed.schema['row'].dataType.simpleString()}, part int, file string, at long, n_tokens long"
     return hashed.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInArrow(_find, kind)
