@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotlens.operators.changes import applicable, distinct_changes, image_of
-from depotlens.operators.intervals import merge_ranges, overlaps
+from depotlens.operators.intervals import merge_ranges
 from depotlens.operators.ordered import previous_value, running_latest, running_sums
 from depotlens.plans.checks import prescription_failures
 from depotlens.plans.common import accepted_rentals_at, free_path, out_folder
@@ -254,13 +254,15 @@ def clear_service_clashes(spark: SparkSession, root: str, as_of: dt.date | None
     out = out_folder(spark, "clear_service_clashes", out_dir)
     job = read_table(spark, root, "service_job")
     taken = merge_ranges(accepted_rentals_at(spark, root), "vehicle_id", "start_date", "end_date")
-    taken = write_and_read(spark, taken.toDF("vehicle_id", "first_day", "last_day"), new_work_dir(spark, "taken"))
     open_ = job if as_of is None else job.where(F.col("job_date") >= F.lit(as_of))
-    # One row for each vehicle and day with jobs.
-    days = open_.select("vehicle_id", F.col("job_date").alias("first_day"), F.col("job_date").alias("last_day")).distinct()
-    free = F.when(F.col("b.last_day") < F.lit(LAST_DAY), F.date_add("b.last_day", 1))
-    clashes = overlaps(days, taken, "vehicle_id", "first_day", "last_day").select(
-        F.col("a.vehicle_id").alias("_vehicle"), F.col("a.first_day").alias("_day"), free.alias("_free"), F.lit(True).alias("_clash"))
+    # One row for each vehicle and day with jobs, put in order among the stretches of rented days. These never
+    # share a day, so only the one that began last can hold the day of a job.
+    days = open_.select(F.col("vehicle_id").alias("key"), F.col("job_date").alias("start"), F.lit(None).cast("date").alias("end"),
+                        F.lit(True).alias("job")).distinct()
+    upto = F.max("end").over(Window.partitionBy("key").orderBy("start"))
+    free = F.when(F.col("upto") < F.lit(LAST_DAY), F.date_add("upto", 1))
+    clashes = (taken.withColumn("job", F.lit(False)).unionByName(days).withColumn("upto", upto).where(F.col("job") & (F.col("upto") >= F.col("start")))
+               .select(F.col("key").alias("_vehicle"), F.col("start").alias("_day"), free.alias("_free"), F.lit(True).alias("_clash")))
     moved = job.join(clashes, (F.col("vehicle_id") == F.col("_vehicle")) & (F.col("job_date") == F.col("_day")), "left")
     moved = write_and_read(spark, moved, new_work_dir(spark, "moved"))
     write_table(moved.withColumn("job_date", F.coalesce("_free", "job_date")).select(*job.columns), free_path(spark, f"{out}/service_job"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from depotlens.plans import changes, checks, clinics, estimates, hierarchy, reports, sites
+from depotlens.plans import changes, checks, clinics, estimates, hierarchy, reports, sites, timelines
 from tests.test_reference_sql import CASES
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -55,3 +55,10 @@ def test_four_way_join_reads_narrow_columns(spark, small_root, capsys):
 def test_hierarchy_walks_cut_lineage(spark, small_root, capsys):
     plan = _plan(hierarchy.transitive_isa(spark, small_root), capsys)
     assert "knowledge_triple" not in plan  # the result is read from the written rounds
+
+
+def test_rented_days_are_not_listed_for_service_jobs(spark, small_root, capsys, monkeypatch):
+    plans, store = [], timelines.write_and_read
+    monkeypatch.setattr(timelines, "write_and_read", lambda spark, df, path: plans.append(_plan(df, capsys)) or store(spark, df, path))
+    timelines.clear_service_clashes(spark, small_root)
+    assert plans and not any("Generate" in plan for plan in plans)
