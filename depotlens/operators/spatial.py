@@ -75,13 +75,13 @@ def _side(points: DataFrame, id_col: str, name: str) -> DataFrame:
                         F.col("lat").alias(f"{name}_lat"), x.alias("_x"), y.alias("_y"), z.alias("_z"))
 
 
-def near_pairs(left: DataFrame, left_id: str, right: DataFrame, right_id: str, km: float) -> DataFrame:
-    """Each point of ``left`` with each point of ``right`` at most ``km`` away:
-    (a_id, b_id, distance_km).
+def _meet(left: DataFrame, left_id: str, right: DataFrame, right_id: str, km: float, how: str) -> DataFrame:
+    """Join points of ``left`` (a_id) with those of ``right`` (b_id) at most ``km`` away.
 
     The left side is listed under its own grid cell and the 26 around it and
     joined with the right side's own cells, so each pair meets exactly once
     and the work follows the points in neighbouring cells, not all pairs.
+    A task holds only its cells of the right side, whose points are listed once.
     """
     side = max(chord_for_km(km) * (1 + 1e-9), 1e-12)
     steps = F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.lit(c).alias("z"))
@@ -91,10 +91,23 @@ def near_pairs(left: DataFrame, left_id: str, right: DataFrame, right_id: str, k
     for axis in "xyz":
         cell = F.floor(F.col(f"_{axis}") / side)
         probe = probe.withColumn(f"_{axis}", cell + F.col(f"_o.{axis}"))
-        build = build.withColumn(f"_{axis}", cell)
-    dist = haversine_km("a_lon", "a_lat", "b_lon", "b_lat")
-    return (probe.join(build, ["_x", "_y", "_z"]).select("a_id", "b_id", dist.alias("distance_km"))
-            .where(F.col("distance_km") <= F.lit(float(km))))
+        build = build.withColumn(f"_c{axis}", cell).drop(f"_{axis}")
+    near = haversine_km("a_lon", "a_lat", "b_lon", "b_lat") <= F.lit(float(km))
+    same = [F.col(f"_{axis}") == F.col(f"_c{axis}") for axis in "xyz"]
+    return probe.drop("_o").join(build.hint("shuffle_hash"), [*same, near], how)
+
+
+def near_pairs(left: DataFrame, left_id: str, right: DataFrame, right_id: str, km: float) -> DataFrame:
+    """Each point of ``left`` with each point of ``right`` at most ``km`` away:
+    (a_id, b_id, distance_km)."""
+    return _meet(left, left_id, right, right_id, km, "inner").select(
+        "a_id", "b_id", haversine_km("a_lon", "a_lat", "b_lon", "b_lat").alias("distance_km"))
+
+
+def without_near(left: DataFrame, left_id: str, right: DataFrame, right_id: str, km: float) -> DataFrame:
+    """Rows of ``left`` that have no point of ``right`` at most ``km`` away, or no id or place."""
+    near = _meet(left, left_id, right, right_id, km, "left_semi").select(F.col("a_id").alias(left_id)).distinct()
+    return left.join(near, left_id, "left_anti")
 
 
 def pairs_within(points: DataFrame, km: float, id_col: str = "id") -> DataFrame:

@@ -57,6 +57,12 @@ def test_hierarchy_walks_cut_lineage(spark, small_root, capsys):
     assert "knowledge_triple" not in plan  # the result is read from the written rounds
 
 
+def test_near_pairs_hold_points_once(spark, small_root, capsys):
+    # Listed under all cells around it, a point takes 27 rows; those must not be what every task holds.
+    plan = _plan(clinics.clinic_pairs_within(spark, small_root), capsys)
+    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_rented_days_are_not_listed_for_service_jobs(spark, small_root, capsys, monkeypatch):
     plans, store = [], timelines.write_and_read
     monkeypatch.setattr(timelines, "write_and_read", lambda spark, df, path: plans.append(_plan(df, capsys)) or store(spark, df, path))
