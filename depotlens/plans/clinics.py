@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.operators.spatial import near_pairs, nearest, nearest_others, pairs_within, with_distance, within_radius
+from depotlens.operators.spatial import near_pairs, nearest, nearest_others, pairs_within, with_distance, within_radius, without_near
 from depotlens.plans.hierarchy import ontology_rollup
 from depotlens.sources.tables import read_table
 
@@ -91,8 +91,10 @@ def clinics_near_origins(spark: SparkSession, root: str, radius_km: float = 1.0,
     if origins is None:
         origins = clinics.select(F.col("clinic_id").alias("origin_id"), "lon", "lat")
     found = near_pairs(origins, "origin_id", clinics, "clinic_id", radius_km).select(
-        F.col("a_id").alias("origin_id"), F.col("b_id").alias("clinic_id"), "distance_km")
-    return origins.select("origin_id").join(found, "origin_id", "left")
+        F.col("a_id").alias("origin_id"), F.col("b_id").alias("clinic_id"), "distance_km").where("origin_id is not null")
+    # There can be far more pairs than points, so they are returned where they are found.
+    alone = without_near(origins, "origin_id", clinics, "clinic_id", radius_km)
+    return found.unionByName(alone.select("origin_id"), allowMissingColumns=True)
 
 
 CLINICS_NEAR_ORIGINS_SQL = """

@@ -63,6 +63,11 @@ def test_near_pairs_hold_points_once(spark, small_root, capsys):
     assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_near_pairs_are_not_joined_again(spark, small_root, capsys):
+    plan = _plan(clinics.clinics_near_origins(spark, small_root), capsys)
+    assert "Join type: LeftOuter" not in plan
+
+
 def test_rented_days_are_not_listed_for_service_jobs(spark, small_root, capsys, monkeypatch):
     plans, store = [], timelines.write_and_read
     monkeypatch.setattr(timelines, "write_and_read", lambda spark, df, path: plans.append(_plan(df, capsys)) or store(spark, df, path))
