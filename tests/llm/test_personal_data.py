@@ -71,3 +71,14 @@ def test_nothing_to_learn_from(spark):
     rows = personal_data.find_spans(docs, "text").select("doc.id", personal_data.describe(F.col("spans")).alias("s")).collect()
     assert sorted(map(tuple, rows), key=str) == [(1, "email:0:6"), (None, "")]
     assert personal_data.find_spans(docs.limit(0), "text").collect() == []
+
+
+def test_trees_learn_from_every_proposal(spark, monkeypatch):
+    # Made-up numbers: more than any sample would hold.
+    docs = spark.range(30_000).select(F.format_string("call +1 555 %07d or 555 %07d", "id", F.col("id") + 1_000_000).alias("text"))
+    found = docs.select(personal_data.sure_spans(F.col("text")).alias("sure"), personal_data.proposals(F.col("text")).alias("proposals"))
+    tables, store = [], personal_data.write_and_read
+    monkeypatch.setattr(personal_data, "write_and_read", lambda *args: tables.append(store(*args)) or tables[-1])
+    personal_data.fit(found)
+    assert tables[0].agg(F.sum("times")).first()[0] >= 30_000
+    assert tables[0].count() < 100
