@@ -4,6 +4,7 @@ between the rental site and the payment sites."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 from urllib.parse import quote
 
@@ -314,13 +315,16 @@ def recover_site_tables(spark: SparkSession, rentals: DataFrame, payments: DataF
 NO_SITE = "-"
 
 
-def _at_sites(tables: dict[str, DataFrame], regions: list[str]) -> dict[str, DataFrame]:
-    """Each table with ``home``, the site of each row: renters lie in their region, rentals with their renters, payments with their rentals."""
+def _at_sites(tables: dict[str, DataFrame], regions: list[str], store: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    """Each table with ``home``, the site of each row: renters lie in their region, rentals with their renters, payments with their rentals.
+
+    ``store`` keeps a table and returns the stored copy, so that the next table doesn't work out its owners' sites again.
+    """
     own = label_fragments(tables["renter"], [(r, fold_key("region") == F.lit(r.strip().upper())) for r in regions], "home")
-    out = {"renter": own.withColumn("home", F.coalesce("home", F.lit(NO_SITE)))}
+    out = {"renter": store("renter", own.withColumn("home", F.coalesce("home", F.lit(NO_SITE))))}
     for name, owner in (("rental_contract", "renter"), ("rental_payment", "rental_contract")):
-        out[name] = tables[name].join(out[owner].select(KEYS[owner], "home"), KEYS[owner], "left").select(
-            *tables[name].columns, F.coalesce("home", F.lit(NO_SITE)).alias("home"))
+        out[name] = store(name, tables[name].join(out[owner].select(KEYS[owner], "home"), KEYS[owner], "left").select(
+            *tables[name].columns, F.coalesce("home", F.lit(NO_SITE)).alias("home")))
     return out
 
 
@@ -343,19 +347,27 @@ def sync_regional_sites(spark: SparkSession, root: str, regions: list[str] | Non
     kept = write_and_read(spark, kept_renters(old["renter"]).where("renter_id <> kept_id"), f"{work}/merged")
     renter, rental = merge_renters(old["renter"], rental_table_after_changes(spark, root, f"{work}/rentals"), kept)
     new = _at_sites({"renter": renter, "rental_contract": rental,
-                     "rental_payment": payments_after_changes(spark, root, f"{work}/payments")}, regions)
+                     "rental_payment": payments_after_changes(spark, root, f"{work}/payments")}, regions,
+                    lambda name, rows: write_and_read(spark, rows, f"{work}/next/{name}"))
+    sites = {name: PartTable(spark, f"{out}/sites/{name}", rows.schema, KEYS[name], by=("home",)) for name, rows in new.items()}
+
+    def place(name: str, rows: DataFrame) -> DataFrame:
+        if not sites[name].exists():
+            sites[name].replace(rows)
+        return sites[name].read()
+
+    if not all(held.exists() for held in sites.values()):
+        _at_sites(old, regions, place)
     changes, pending = [], []
     for name, rows in new.items():
-        key, rows = KEYS[name], write_and_read(spark, rows, f"{work}/next/{name}")
-        held = PartTable(spark, f"{out}/sites/{name}", rows.schema, key, by=("home",))
-        if not held.exists():
-            held.replace(_at_sites(old, regions)[name])
+        key, held = KEYS[name], sites[name]
         parts = write_and_read(spark, held.differing(rows), f"{work}/parts/{name}")
         rows = held.within(rows, parts)
-        row = lambda side: F.struct("home", F.struct(*rows.columns[:-1]).alias("row")).alias(side)
+        # Rows are compared by their hashes, as parts are, so that only these are exchanged.
+        row = lambda side: F.struct("home", held.row_hash().alias("row")).alias(side)
         both = held.read(parts).select(key, row("old")).join(rows.select(key, row("new")), key, "full_outer")
         change = (F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete")
-                  .when(F.col("old.home") != F.col("new.home"), "move").when(~F.col("old.row").eqNullSafe(F.col("new.row")), "update"))
+                  .when(F.col("old.home") != F.col("new.home"), "move").when(F.col("old.row") != F.col("new.row"), "update"))
         changes.append(both.select(F.lit(name).alias("table_name"), F.col(key).alias("row_key"), change.alias("change"),
                                    *[F.nullif(f"{side}.home", F.lit(NO_SITE)).alias(f"{side}_site") for side in ("old", "new")])
                        .where("change is not null"))

@@ -50,12 +50,16 @@ class PartTable:
         """A row for each part with its newest version, number of rows and checksum."""
         return self.spark.read.parquet(f"{self.path}/listing-{self._numbers('listing-', complete=True)[-1]}")
 
-    def summary(self, rows: DataFrame) -> DataFrame:
-        """Number of rows and checksum of each part that ``rows`` would make."""
+    def row_hash(self) -> Column:
+        """A hash of all columns of a row."""
         # Nulls don't change a hash, so where they are is hashed too.
         columns = self.schema.names
         nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("0")).otherwise(F.lit("1")) for c in columns])
-        return (rows.select(*self.by, self.part.alias("_part"), F.xxhash64(*columns, nulls).cast("decimal(20,0)").alias("_hash"))
+        return F.xxhash64(*columns, nulls)
+
+    def summary(self, rows: DataFrame) -> DataFrame:
+        """Number of rows and checksum of each part that ``rows`` would make."""
+        return (rows.select(*self.by, self.part.alias("_part"), self.row_hash().cast("decimal(20,0)").alias("_hash"))
                 .groupBy(*self.on).agg(F.count("*").alias("rows"), F.sum("_hash").alias("checksum")))
 
     def read(self, parts: DataFrame | None = None) -> DataFrame:
